@@ -10,14 +10,20 @@ to ``constants.DEFAULT_AS_OF`` and ``constants.DEFAULT_RUN_TS``.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
-from melodex.operators import enrich, merge, payloads
-from melodex.plans import bronze, gold, reports, silver
+from melodex.operators import components, enrich, merge, payloads
+from melodex.plans import approx, bronze, gold, history, pipeline, reports, silver
+from melodex.session import work_root
 from melodex.sources import landed as _landed
-from melodex.sources.tables import read_sources, read_table
+from melodex.sources import warehouse
+from melodex.sources.store import SnapshotStore
+from melodex.sources.tables import read_sources, read_table, table_path
+from melodex.streaming import upserts
 
 
 # -- shared inputs ------------------------------------------------------------------
@@ -314,3 +320,103 @@ def chart_album_ingest(spark: SparkSession, root: str) -> DataFrame:
     acc = accepted(spark, root)
     return merge.latest_chart_album_tracks(payloads.chart_album_flatten(acc),
                                            merge.chart_album_titles(chart_ingest(spark, root)))
+
+
+# -- approximate summaries, graph grouping, history ----------------------------------------
+
+def artist_track_count_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.artist_track_count_approx(_silver(spark, root))
+
+
+def engagement_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return approx.engagement_quantiles_by_genre(_silver(spark, root))
+
+
+def top_channels_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_channels_approx(_bronze(spark, root)["videos_bronze"])
+
+
+def track_match_components(spark: SparkSession, root: str) -> DataFrame:
+    work_root(spark)
+    b = _bronze(spark, root)
+    linked = silver.linked_rows(b["catalog_tracks_bronze"], b["chart_tracks_bronze"], b["genre_tracks_bronze"],
+                                b["catalog_albums_bronze"], b["videos_bronze"], b["video_hits_bronze"])
+    return components.track_match_components(linked)
+
+
+def genre_trends_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.genre_trends_history(_silver(spark, root), history.default_run_dates())
+
+
+# -- sinks and the daily pipeline -----------------------------------------------------------
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the session's shared work folder."""
+    return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    src = sources(spark, root)
+    return {
+        "album_hits": src["album_hits"], "catalog_tracks": src["catalog_tracks"],
+        "chart_entries": src["chart_entries"], "genre_chart_entries": src["genre_chart_entries"],
+        "video_text_clean": enrich.video_text_clean(src["video_details"]),
+        "video_search_merge": merge.earliest_term_per_video(src["video_hits"]),
+    }
+
+
+def warehouse_stage(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.stage_sources(spark, _staged(spark, root))
+
+
+def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "warehouse")
+    database = "melodex_" + folder.rsplit("/", 1)[1][:12]
+    return warehouse.publish_tables(spark, _staged(spark, root), database, location=folder)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "csv_export")
+    warehouse.write_csv(read_table(spark, root, "video_details"), folder)
+    return warehouse.read_csv(spark, folder, schemas.VIDEO_DETAILS)
+
+
+def model_build(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.model_build(spark, sources(spark, root), _run_folder(spark, "model_build"))
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = SnapshotStore(spark, _run_folder(spark, "daily_refresh"))
+    pipeline.seed_store(store, sources(spark, root))
+    day = DEFAULT_AS_OF.strftime("%Y%m%d")
+    return pipeline.daily_refresh(spark, store, read_table(spark, root, "landed_responses"), day)
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+def _landing(root: str) -> str:
+    """The landing files as a stream source: a glob, since a file source reads folders or globs."""
+    return table_path(root, "landed_responses") + "*"
+
+
+def _stream_setup(spark: SparkSession, job: str) -> tuple[SnapshotStore, str]:
+    folder = _run_folder(spark, job)
+    return SnapshotStore(spark, f"{folder}/snapshots"), f"{folder}/checkpoint"
+
+
+def video_details_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_setup(spark, "video_details_stream")
+    return upserts.video_details_stream_upsert(spark, read_table(spark, root, "video_details"),
+                                               _landing(root), store, ckpt)
+
+
+def chart_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_setup(spark, "chart_stream")
+    return upserts.chart_stream_upsert(spark, read_table(spark, root, "chart_entries"),
+                                       _landing(root), store, ckpt)
+
+
+def video_search_stream(spark: SparkSession, root: str) -> DataFrame:
+    store, ckpt = _stream_setup(spark, "video_search_stream")
+    return upserts.video_search_stream(spark, read_table(spark, root, "video_hits"),
+                                       _landing(root), store, ckpt)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from melodex.functions.metrics import engagement_rate
 from melodex.functions.text import clean_title
+from melodex.plans import duck
 
 
 def video_engagement_rate(videos: DataFrame) -> DataFrame:
@@ -27,3 +28,10 @@ def video_text_clean(videos: DataFrame) -> DataFrame:
             for c in videos.columns if c != "engagement_rate"]
     rate = engagement_rate(F.col("likes"), F.col("favorite_count"), F.col("comment_count"), F.col("views"))
     return videos.select(*cols, rate.alias("engagement_rate"))
+
+
+VIDEO_ENGAGEMENT_RATE_SQL = f"""
+SELECT video_id, views, likes, favorite_count, comment_count,
+       {duck.rate('likes', 'favorite_count', 'comment_count', 'views')} AS engagement_rate
+FROM video_details
+"""

@@ -208,3 +208,25 @@ SELECT video_id, {duck.norm('genre')} AS genre, {_TS} AS ingested_at
 FROM ({MERGED_HITS_SQL}) h
 WHERE video_id IS NOT NULL AND genre IS NOT NULL
 """
+
+BRONZE_REJECTS_SQL = f"""
+SELECT 'catalog_tracks_bronze' AS model, CAST(track_id AS VARCHAR) AS row_key,
+       CASE WHEN track_id IS NULL THEN 'track_id' WHEN name IS NULL THEN 'name' ELSE 'artist' END AS reason
+FROM catalog_tracks WHERE track_id IS NULL OR name IS NULL OR artist IS NULL
+UNION ALL
+SELECT 'catalog_albums_bronze', CAST(album_id AS VARCHAR),
+       CASE WHEN album_id IS NULL THEN 'album_id' ELSE 'artist' END
+FROM album_hits WHERE album_id IS NULL OR artist IS NULL
+UNION ALL
+SELECT 'genre_tracks_bronze', CAST(id AS VARCHAR),
+       CASE WHEN id IS NULL THEN 'id' WHEN title IS NULL THEN 'title' ELSE 'artist' END
+FROM genre_chart_entries WHERE id IS NULL OR title IS NULL OR artist IS NULL
+UNION ALL
+SELECT 'videos_bronze', CAST(video_id AS VARCHAR),
+       CASE WHEN video_id IS NULL THEN 'video_id' ELSE 'channel_id' END
+FROM video_details WHERE video_id IS NULL OR channel_id IS NULL
+UNION ALL
+SELECT 'video_hits_bronze', CAST(video_id AS VARCHAR),
+       CASE WHEN video_id IS NULL THEN 'video_id' ELSE 'genre' END
+FROM ({MERGED_HITS_SQL}) h WHERE video_id IS NULL OR genre IS NULL
+"""

@@ -23,6 +23,17 @@ from pyspark.sql import types as T
 _MANIFESTS = "_manifests"
 
 
+def nullable(dt: T.DataType) -> T.DataType:
+    """The same type with every field nullable, as parquet files read back."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, nullable(f.dataType), True) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(nullable(dt.elementType), True)
+    if isinstance(dt, T.MapType):
+        return T.MapType(dt.keyType, nullable(dt.valueType), True)
+    return dt
+
+
 class SnapshotStore:
     """Versioned tables under one root folder."""
 
@@ -83,13 +94,18 @@ class SnapshotStore:
         return max(used, default=0) + 1
 
     # -- read and write -------------------------------------------------------
-    def read(self, table: str, schema: T.StructType, missing_ok: bool = True) -> DataFrame:
-        """Current rows of a snapshot; a snapshot never written is empty with ``missing_ok``."""
+    def read(self, table: str, schema: T.StructType | None = None, missing_ok: bool = True) -> DataFrame:
+        """Current rows of a snapshot; a snapshot never written is empty with ``missing_ok``.
+
+        Without ``schema`` the schema recorded by the writing version is used.
+        """
         man = self.manifest(table)
         if man is None:
-            if not missing_ok:
+            if not missing_ok or schema is None:
                 raise FileNotFoundError(f"no snapshot {table} under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if schema is None:
+            schema = T.StructType.fromJson(json.loads(man["schema"]))
         paths = man["paths"]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -121,7 +137,8 @@ class SnapshotStore:
             kept = [p for p in prev["paths"] if p.rstrip("/").split("/")[-2] not in written]
             paths = sorted(kept + list(written.values()))
         self._write_text(f"{base}/{_MANIFESTS}/{version}.json",
-                         json.dumps({"version": version, "paths": paths, "partition_col": partition_col}))
+                         json.dumps({"version": version, "paths": paths, "partition_col": partition_col,
+                                     "schema": nullable(df.schema).json()}))
         return version
 
     def write_marker(self, name: str, payload: dict) -> None:
