@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.  At 1% the
-# sketch uses 2^14 registers; small counts are estimated by linear counting,
-# which keeps them within one of the exact value.
-DISTINCT_RSD = 0.01
+# Distinct counts use a theta sketch with 2^14 nominal entries: it keeps every
+# hash (so it is exact) while an artist has fewer distinct tracks than that,
+# and above it the relative standard error is about 1 / sqrt(2^14) = 0.8%.
+THETA_LG_ENTRIES = 14
 
 # Accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
@@ -29,10 +29,11 @@ SKETCH_ITEMS = 16384
 TOP_ITEMS = 256
 
 
-def artist_track_count_approx(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct track count per artist (HyperLogLog++); repeated rows never change it."""
+def artist_track_count_approx(silver: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct track count per artist from a theta sketch; repeated rows never change it."""
+    sketch = F.theta_sketch_agg(F.col("track_id"), lg_entries)
     return (silver.groupBy("artist_name")
-            .agg(F.approx_count_distinct("track_id", rsd).cast("bigint").alias("approx_track_count")))
+            .agg(F.round(F.theta_sketch_estimate(sketch)).cast("bigint").alias("approx_track_count")))
 
 
 def engagement_quantiles_by_genre(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
