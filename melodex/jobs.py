@@ -50,6 +50,7 @@ def bronze_tables(src: dict[str, DataFrame], run_ts: _dt.datetime = DEFAULT_RUN_
 
 
 def _bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    work_root(spark)  # the silver plans checkpoint into the session's shared folder
     return bronze_tables(sources(spark, root))
 
 

@@ -1,18 +1,21 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Minimum-label propagation with pointer jumping: every node starts with its
-own name as label; each round a node takes the smallest label among itself
-and its neighbours, then the label of its label.  Labels only decrease and
-stay inside the component, so at the fixed point every node carries the
-smallest node of its component.  Pointer jumping shortens long chains, so
-the number of rounds grows with the logarithm of the component diameter
-rather than with the diameter.
-
-Every round is a grouped ``min`` (partially aggregated before its shuffle)
-and equi-joins on node names, which adaptive execution splits when one node
-has very many neighbours.  Each round's labels are checkpointed to the
-session's checkpoint folder, which cuts the lineage and lets a lost executor
-recompute one round instead of all of them.
+The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
+Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
+Beyond", 2014) rewires the edge set, component by component, into stars
+around each component's smallest node; it needs O(log^2 n) rounds, however
+long the paths in the graph.
+
+* large-star: every node links each strictly larger neighbour to the
+  smallest node among itself and its neighbours;
+* small-star: every node links itself and each smaller neighbour to the
+  smallest of them.
+
+Each step is a grouped ``min`` per node (partially aggregated before its
+shuffle) and an equi-join on the node, which adaptive execution splits when
+one node has very many neighbours.  Each round's edges are written to the
+session's shared work folder, which cuts the lineage and lets a lost
+executor recompute one round instead of all of them.
 """
 
 from __future__ import annotations
@@ -20,11 +23,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from melodex.session import write_through
+
+MAX_ROUNDS = 200
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return write_through(df, "components")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = (edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            .filter(F.col("u") != F.col("v")))
+    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (both.filter(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+            .filter(F.col("u") != F.col("v")))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    linked = down.join(smallest, "u")
+    to_min = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).filter(F.col("u") != F.col("v"))
+    own = smallest.select("u", F.col("m").alias("v"))
+    return to_min.unionByName(own).distinct()
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.count() == b.count() and a.subtract(b).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -33,31 +60,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has a string column ``node``; ``edges`` has ``src`` and ``dst``.
     ``component`` is the smallest node of the component in binary string order.
     """
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    current = _checkpointed(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                            .filter(F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
-        # smallest label among the node and its neighbours
-        nbr = (both.join(labels.withColumnRenamed("node", "b"), "b")
-               .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        step = (labels.join(nbr, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # pointer jumping: take the label of the label
-        jump = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
-                .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jump = _checkpointed(jump)
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
+        nxt = _checkpointed(_small_star(_large_star(current)))
+        if _same(nxt, current):
             break
+        current = nxt
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.withColumnRenamed("label", "component").join(sizes, "component")
-            .select("node", "component", "component_size"))
+    # every non-root node now has one edge, to the smallest node of its component
+    roots = current.groupBy("u").agg(F.min("v").alias("component"))
+    labels = (nodes.select("node").distinct()
+              .join(roots, F.col("node") == F.col("u"), "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def match_graph(linked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every melodex job relies on: UTC wall clock for the time columns,
 # adaptive execution for runtime re-planning, skew-join splitting and
@@ -19,9 +20,14 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "melodex", **conf: str) -> SparkSession:
-    """A session with the job settings; extra settings override them."""
+    """A session with the job settings; extra settings override them.
+
+    A local session also gets a driver heap large enough for its executor
+    threads, since in local mode they all share the driver's JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
-    for k, v in {**JOB_CONF, **conf}.items():
+    local = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for k, v in {**local, **JOB_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
@@ -45,3 +51,17 @@ def work_root(spark: SparkSession) -> str:
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def write_through(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as parquet under the shared work folder and reads it back.
+
+    This cuts the lineage (a lost executor recomputes from the written
+    files, not from the sources) and computes the plan exactly once, where
+    ``DataFrame.checkpoint`` would run it a second time to write.  The read
+    is columnar and gives adaptive execution true sizes for its join choices.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/_materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
