@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
 from melodex.operators import components, enrich, merge, payloads
-from melodex.plans import approx, bronze, gold, history, pipeline, reports, silver
+from melodex.plans import approx, bronze, forecast, gold, history, pipeline, reports, silver
 from melodex.session import work_root
 from melodex.sources import landed as _landed
 from melodex.sources import warehouse
@@ -421,3 +421,11 @@ def video_search_stream(spark: SparkSession, root: str) -> DataFrame:
     store, ckpt = _stream_setup(spark, "video_search_stream")
     return upserts.video_search_stream(spark, read_table(spark, root, "video_hits"),
                                        _landing(root), store, ckpt)
+
+
+def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Genre trend forecast from the dated video observations of the landing zone."""
+    acc = accepted(spark, root)
+    hits = merge.earliest_term_per_video(
+        merge.merge_video_hits(read_table(spark, root, "video_hits"), payloads.video_search_flatten(acc)))
+    return forecast.trend_forecast(payloads.video_details_flatten(acc), hits)
