@@ -16,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from melodex.constants import GENRE_IDS, SEARCH_TERMS
 from melodex.functions.metrics import engagement_rate, genre_rank, term_rank
+from melodex.operators import payloads as _payloads
+from melodex.plans import duck as _duck
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -164,3 +167,125 @@ def latest_chart_album_tracks(flattened: DataFrame, worklist: DataFrame) -> Data
     answered = flattened.join(worklist.select(F.col("album").alias("album_id")), "album_id", "left_semi")
     order = [F.col("batch"), F.col("request_seq"), F.col("item_pos").cast("bigint"), F.col("response_id")]
     return pick_per_key(answered, ["id"], order, CHART_COLUMNS, last=True)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL of the keyed merges over the stored tables and the
+# flattened landed rows.
+
+_TERMS = "[" + ", ".join(f"'{t}'" for t in SEARCH_TERMS) + "]"
+_GENRES = "[" + ", ".join(str(g) for g in GENRE_IDS) + "]"
+
+
+def _term_rank(x: str) -> str:
+    return f"coalesce(nullif(list_position({_TERMS}, {x}), 0), {len(SEARCH_TERMS) + 1})"
+
+
+def _genre_rank(x: str) -> str:
+    return f"coalesce(nullif(list_position({_GENRES}, {x}), 0), {len(GENRE_IDS) + 1})"
+
+
+def _desc(cols: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+VIDEO_SEARCH_INGEST_SQL = f"""
+SELECT DISTINCT video_id, genre FROM (
+  SELECT video_id, genre FROM video_hits
+  UNION ALL SELECT video_id, genre FROM ({_payloads.VIDEO_SEARCH_FLATTEN_SQL}) f) u
+"""
+
+MISSING_VIDEO_WORKLIST_SQL = f"""
+SELECT DISTINCT h.video_id FROM ({VIDEO_SEARCH_INGEST_SQL}) h
+WHERE h.video_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM video_details v WHERE v.video_id = h.video_id)
+"""
+
+_VIDEO_COLS = ", ".join(VIDEO_COLUMNS)
+
+VIDEO_DETAILS_INGEST_SQL = f"""
+SELECT video_id, {_VIDEO_COLS},
+       {_duck.rate('likes', 'favorite_count', 'comment_count', 'views')} AS engagement_rate
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY src DESC, b DESC, s DESC, p DESC, r DESC,
+                                                        {_desc(VIDEO_COLUMNS)}) AS rn
+  FROM (SELECT video_id, {_VIDEO_COLS}, 0 AS src, 0 AS b, 0 AS s, 0 AS p, 0 AS r FROM video_details
+        UNION ALL
+        SELECT video_id, {_VIDEO_COLS}, 1, batch, request_seq, item_pos, response_id
+        FROM ({_payloads.VIDEO_DETAILS_FLATTEN_SQL}) f) u
+  WHERE video_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+_ALBUM_COLS = ", ".join(ALBUM_COLUMNS)
+
+CATALOG_ALBUM_INGEST_SQL = f"""
+SELECT album_id, {_ALBUM_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY album_id ORDER BY src, b, t, s, p, encode(query), r,
+                                                        {", ".join(ALBUM_COLUMNS)}) AS rn
+  FROM (SELECT album_id, {_ALBUM_COLS}, 0 AS src, 0 AS b, {_term_rank('query')} AS t, 0 AS s, 0 AS p, 0 AS r
+        FROM album_hits
+        UNION ALL
+        SELECT album_id, {_ALBUM_COLS}, 1, batch, {_term_rank('query')}, request_seq, item_pos, response_id
+        FROM ({_payloads.ALBUM_SEARCH_FLATTEN_SQL}) f) u
+  WHERE album_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+_TRACK_COLS = ", ".join(TRACK_COLUMNS)
+
+CATALOG_TRACK_INGEST_SQL = f"""
+SELECT track_id, {_TRACK_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY src, b, t, s, p, encode(query), encode(a), o,
+                                                        {", ".join(TRACK_COLUMNS)}) AS rn
+  FROM (SELECT track_id, {_TRACK_COLS}, 0 AS src, 0 AS b, {_term_rank('query')} AS t, 0 AS s, 0 AS p,
+               '' AS a, 0 AS o
+        FROM catalog_tracks
+        UNION ALL
+        SELECT track_id, {_TRACK_COLS}, 1, batch, {_term_rank('query')}, request_seq, item_pos, album_id,
+               page_offset
+        FROM ({_payloads.ALBUM_TRACK_FLATTEN_SQL}) f) u
+  WHERE track_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+_CHART_COLS = ", ".join(CHART_COLUMNS)
+
+CHART_INGEST_SQL = f"""
+SELECT id, {_CHART_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY src DESC, b DESC, s DESC, p DESC, r DESC,
+                                                  {_desc(CHART_COLUMNS)}) AS rn
+  FROM (SELECT id, {_CHART_COLS}, 0 AS src, 0 AS b, 0 AS s, 0 AS p, 0 AS r FROM chart_entries
+        UNION ALL
+        SELECT id, {_CHART_COLS}, 1, batch, request_seq, item_pos, response_id
+        FROM ({_payloads.CHART_FLATTEN_SQL}) f) u
+  WHERE id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+_GENRE_COLS = _CHART_COLS + ", genre_id"
+
+GENRE_CHART_INGEST_SQL = f"""
+SELECT id, {_GENRE_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY src DESC, b DESC, g DESC, a DESC, p DESC,
+                                                  gid DESC, r DESC, {_desc(CHART_COLUMNS + ("genre_id",))}) AS rn
+  FROM (SELECT id, {_GENRE_COLS}, 0 AS src, 0 AS b, 0 AS g, 0 AS a, 0 AS p, genre_id AS gid, 0 AS r
+        FROM genre_chart_entries
+        UNION ALL
+        SELECT id, {_GENRE_COLS}, 1, batch, {_genre_rank('genre_id')}, artist_pos, item_pos, genre_id,
+               response_id
+        FROM ({_payloads.GENRE_CHART_FLATTEN_SQL}) f) u
+  WHERE id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+CHART_ALBUM_WORKLIST_SQL = f"SELECT DISTINCT album FROM ({CHART_INGEST_SQL}) c WHERE album IS NOT NULL"
+
+CHART_ALBUM_INGEST_SQL = f"""
+SELECT id, {_CHART_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch DESC, request_seq DESC, item_pos DESC,
+                                                  response_id DESC, {_desc(CHART_COLUMNS)}) AS rn
+  FROM ({_payloads.CHART_ALBUM_FLATTEN_SQL}) f
+  WHERE id IS NOT NULL AND album_id IN (SELECT album FROM ({CHART_ALBUM_WORKLIST_SQL}) w)) t
+WHERE rn = 1
+"""

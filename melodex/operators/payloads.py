@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from melodex.constants import ENDPOINT_LISTS
 from melodex.functions.text import iso8601_seconds
+from melodex.sources.landed import ACCEPTED_RESPONSES_SQL as _ACCEPTED
 
 
 def _get(path: str, type_: str, col: str = "item") -> Column:
@@ -163,3 +164,132 @@ def video_details_flatten(accepted: DataFrame) -> DataFrame:
         F.coalesce(F.array_join(_get("$.snippet.tags", "array<string>"), ","), F.lit("")).alias("tags"),
         F.coalesce(_get("$.snippet.thumbnails.maxres.url", "string"), F.lit("")).alias("thumbnail_url"),
     ))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL: one row per list element, with its 0-based position.
+
+
+
+def _items_sql(endpoint: str, cols: str) -> str:
+    path = ENDPOINT_LISTS[endpoint]
+    return f"""
+SELECT a.*, CAST(r.range AS INTEGER) AS item_pos,
+       json_extract(a.body, '{path}[' || r.range || ']') AS item
+FROM ({_ACCEPTED}) a, range(CAST(json_array_length(a.body, '{path}') AS BIGINT)) r
+WHERE a.endpoint = '{endpoint}'
+"""
+
+
+def _chart_item_sql() -> str:
+    return """TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS id,
+       json_extract_string(item, '$.title') AS title,
+       json_extract_string(item, '$.artist.name') AS artist,
+       json_extract_string(item, '$.album.title') AS album,
+       json_extract_string(item, '$.link') AS link,
+       TRY_CAST(json_extract_string(item, '$.duration') AS BIGINT) AS duration"""
+
+
+ALBUM_SEARCH_FLATTEN_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, batch, request_seq, query, item_pos,
+         json_extract_string(item, '$.id') AS album_id,
+         json_extract_string(item, '$.name') AS name,
+         json_extract_string(item, '$.artists[0].name') AS artist,
+         json_extract_string(item, '$.release_date') AS release_date,
+         TRY_CAST(json_extract_string(item, '$.total_tracks') AS BIGINT) AS total_tracks
+  FROM ({_items_sql("album_search", "")}) i) t
+WHERE album_id IS NOT NULL
+"""
+
+CHART_FLATTEN_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, batch, request_seq, item_pos, {_chart_item_sql()}
+  FROM ({_items_sql("chart", "")}) i) t
+WHERE id IS NOT NULL
+"""
+
+CHART_ALBUM_FLATTEN_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, batch, request_seq, album_id, item_pos, {_chart_item_sql()}
+  FROM ({_items_sql("chart_album_tracks", "")}) i) t
+WHERE id IS NOT NULL
+"""
+
+VIDEO_SEARCH_FLATTEN_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, batch, request_seq, item_pos,
+         json_extract_string(item, '$.id.videoId') AS video_id, query AS genre
+  FROM ({_items_sql("video_search", "")}) i) t
+WHERE video_id IS NOT NULL AND length(video_id) > 0
+"""
+
+GENRE_CHART_FLATTEN_SQL = f"""
+SELECT l.batch, l.genre_id, l.artist_pos, l.artist_id, t.response_id, t.item_pos, t.id, t.title, t.artist,
+       t.album, t.link, t.duration
+FROM (SELECT batch, genre_id, item_pos AS artist_pos,
+             TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS artist_id
+      FROM ({_items_sql("genre_artists", "")}) g) l
+JOIN (SELECT response_id, batch, artist_id, item_pos, {_chart_item_sql()}
+      FROM ({_items_sql("artist_top", "")}) i) t
+  ON l.batch = t.batch AND l.artist_id = t.artist_id
+WHERE l.artist_id IS NOT NULL AND t.id IS NOT NULL
+"""
+
+_DURATION_RE = (r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+(?:\.\d+)?)S)?)?$")
+
+
+def _duration_sql(x: str) -> str:
+    def part(i: int) -> str:
+        return f"coalesce(TRY_CAST(nullif(regexp_extract({x}, '{_DURATION_RE}', {i}), '') AS DOUBLE), 0)"
+
+    valid = (f"regexp_full_match({x}, '{_DURATION_RE[1:-1]}') AND regexp_full_match({x}, 'P(\\d.*|T\\d.*)') "
+             f"AND NOT regexp_full_match({x}, '.*T')")
+    return (f"CASE WHEN {valid} THEN {part(1)} * 604800 + {part(2)} * 86400 + {part(3)} * 3600 "
+            f"+ {part(4)} * 60 + {part(5)} END")
+
+
+_REQUIRED_SQL = " AND ".join(f"json_type(item, '{p}') IS NOT NULL" for p in VIDEO_REQUIRED)
+
+
+def _counter_sql(name: str) -> str:
+    return f"coalesce(TRY_CAST(json_extract_string(item, '$.statistics.{name}') AS BIGINT), 0)"
+
+
+VIDEO_DETAILS_FLATTEN_SQL = f"""
+SELECT response_id, batch, request_seq, item_pos,
+       json_extract_string(item, '$.id') AS video_id,
+       json_extract_string(item, '$.snippet.title') AS title,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id,
+       json_extract_string(item, '$.snippet.channelTitle') AS channel_title,
+       TRY_CAST(json_extract_string(item, '$.snippet.publishedAt') AS TIMESTAMPTZ) AS published_at,
+       {_duration_sql("json_extract_string(item, '$.contentDetails.duration')")} AS duration_seconds,
+       {_counter_sql("viewCount")} AS views, {_counter_sql("likeCount")} AS likes,
+       {_counter_sql("favoriteCount")} AS favorite_count, {_counter_sql("commentCount")} AS comment_count,
+       coalesce(array_to_string(CAST(json_extract(item, '$.snippet.tags') AS VARCHAR[]), ','), '') AS tags,
+       coalesce(json_extract_string(item, '$.snippet.thumbnails.maxres.url'), '') AS thumbnail_url
+FROM ({_items_sql("video_details", "")}) i
+WHERE {_REQUIRED_SQL}
+"""
+
+# One page per (batch, album, offset): the earliest fetched.
+_FIRST_PAGES_SQL = f"""
+SELECT * FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY batch, album_id, page_offset ORDER BY fetched_at, response_id) AS rn
+  FROM ({_ACCEPTED}) a WHERE endpoint = 'album_tracks') p
+WHERE rn = 1
+"""
+
+ALBUM_TRACK_FLATTEN_SQL = f"""
+SELECT t.batch, a.request_seq, a.query, t.album_id, t.page_offset, t.item_pos, t.track_id, t.name, t.artist,
+       a.name AS album, a.release_date, t.duration_ms, t.popularity
+FROM (SELECT p.batch, p.album_id, p.page_offset, p.page_offset + r.range AS item_pos,
+             json_extract_string(p.body, '$.items[' || r.range || '].id') AS track_id,
+             json_extract_string(p.body, '$.items[' || r.range || '].name') AS name,
+             json_extract_string(p.body, '$.items[' || r.range || '].artists[0].name') AS artist,
+             TRY_CAST(json_extract_string(p.body, '$.items[' || r.range || '].duration_ms') AS BIGINT) AS duration_ms,
+             TRY_CAST(json_extract_string(p.body, '$.items[' || r.range || '].popularity') AS BIGINT) AS popularity
+      FROM ({_FIRST_PAGES_SQL}) p, range(CAST(json_array_length(p.body, '$.items') AS BIGINT)) r) t
+JOIN ({ALBUM_SEARCH_FLATTEN_SQL}) a ON a.batch = t.batch AND a.album_id = t.album_id
+WHERE t.track_id IS NOT NULL
+"""

@@ -103,10 +103,17 @@ class DailyRun:
 
 
 def seed_store(store: SnapshotStore, stored: dict[str, DataFrame]) -> None:
-    """Copies the stored snapshots into an empty store as their first versions."""
+    """Copies the stored snapshots into an empty store as their first versions.
+
+    Search hits are a set of (video, term) pairs kept in one partition per
+    term, so repeated stored pairs are written once.
+    """
     for name in SOURCE_TABLES:
         if not store.exists(name):
-            store.write(name, stored[name], "genre" if name == "video_hits" else None)
+            if name == "video_hits":
+                store.write(name, stored[name].distinct(), "genre")
+            else:
+                store.write(name, stored[name])
 
 
 def daily_refresh(spark: SparkSession, store: SnapshotStore, landed: DataFrame, day: str,

@@ -91,3 +91,38 @@ def accepted_responses(validated: DataFrame) -> DataFrame:
 def rejected_responses(validated: DataFrame) -> DataFrame:
     """Rejected responses with their reason, for the quarantine table."""
     return validated.filter(F.col("reason").isNotNull()).drop("payload", "item_count")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over landed_responses.
+
+_LIST_PATH_SQL = "CASE endpoint " + " ".join(
+    f"WHEN '{ep}' THEN '{path}'" for ep, path in ENDPOINT_LISTS.items()) + " END"
+
+_ENDPOINTS_SQL = ", ".join(f"'{ep}'" for ep in ENDPOINT_LISTS)
+
+# Every landed response with reason, retry flag and item count.
+VALIDATED_RESPONSES_SQL = f"""
+SELECT *,
+       CASE WHEN reason IS NULL THEN CAST(json_array_length(body, {_LIST_PATH_SQL}) AS INTEGER) END AS item_count
+FROM (
+  SELECT l.*,
+         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
+              WHEN body IS NULL THEN 'no_body'
+              WHEN NOT json_valid(body) THEN 'malformed'
+              WHEN endpoint IS NULL OR endpoint NOT IN ({_ENDPOINTS_SQL}) THEN 'unknown_endpoint'
+              WHEN coalesce(json_type(body, '$.error') = 'OBJECT', false) THEN 'error_body'
+              WHEN coalesce(json_type(body, {_LIST_PATH_SQL}) <> 'ARRAY', true) THEN 'no_list'
+         END AS reason,
+         row_number() OVER (PARTITION BY batch, request_seq, endpoint, query, album_id, page_offset,
+                                         genre_id, artist_id, body
+                            ORDER BY fetched_at, response_id) > 1 AS is_retry
+  FROM landed_responses l) v
+"""
+
+LANDED_RESPONSE_VALIDATION_SQL = f"""
+SELECT response_id, endpoint, batch, reason, is_retry, item_count FROM ({VALIDATED_RESPONSES_SQL}) v
+"""
+
+# Accepted first copies, the input of every flattener.
+ACCEPTED_RESPONSES_SQL = f"SELECT * FROM ({VALIDATED_RESPONSES_SQL}) v WHERE reason IS NULL AND NOT is_retry"
