@@ -170,7 +170,7 @@ def latest_chart_album_tracks(flattened: DataFrame, worklist: DataFrame) -> Data
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL of the keyed merges over the stored tables and the
+# DuckDB SQL stating the results of the keyed merges over the stored tables and the
 # flattened landed rows.
 
 _TERMS = "[" + ", ".join(f"'{t}'" for t in SEARCH_TERMS) + "]"

@@ -167,7 +167,7 @@ def video_details_flatten(accepted: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL: one row per list element, with its 0-based position.
+# DuckDB SQL stating the results: one row per list element, with its 0-based position.
 
 
 

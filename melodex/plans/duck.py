@@ -1,4 +1,4 @@
-"""Snippets for the DuckDB reference SQL that states what several queries return.
+"""Snippets for the DuckDB SQL that states what several queries return.
 
 DuckDB lower-cases the dotted capital I and a word-final capital sigma unlike
 Spark (which follows Java); the snippets apply Spark's rule so that both

@@ -237,7 +237,7 @@ def genre_engagement_vs_trend(genre_gold: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL of the reports.
+# DuckDB SQL stating the results of the reports.
 
 _SILVER = f"({_silver.TREND_SILVER_SQL})"
 _ARTISTS = f"({_gold.ARTIST_PERFORMANCE_SQL})"

@@ -94,7 +94,7 @@ def rejected_responses(validated: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over landed_responses.
+# DuckDB SQL stating the results over landed_responses.
 
 _LIST_PATH_SQL = "CASE endpoint " + " ".join(
     f"WHEN '{ep}' THEN '{path}'" for ep, path in ENDPOINT_LISTS.items()) + " END"
