@@ -204,3 +204,16 @@ _MODEL_SQL = {
 
 MODEL_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t" for name, sql in _MODEL_SQL.items())
+
+
+SILVER_RUNS = "trend_silver_runs"
+
+
+def keep_silver_run(store: SnapshotStore, silver_run: DataFrame) -> int:
+    """Keeps a dated silver run: one partition per analysis date, replacing only that date's rows."""
+    return store.write(SILVER_RUNS, silver_run, "analysis_date")
+
+
+def genre_trends_from_runs(store: SnapshotStore) -> DataFrame:
+    """Genre-by-month averages over every kept silver run (the genre history table)."""
+    return gold.genre_trends(store.read(SILVER_RUNS, missing_ok=False))

@@ -35,3 +35,25 @@ def test_daily_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     assert first["catalog_album_ingest"] == jobs.catalog_album_ingest(spark, root).count()
     assert first["chart_album_ingest"] == jobs.chart_album_ingest(spark, root).count()
     assert len(first) == 18
+
+
+def test_kept_silver_runs_give_genre_history(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from melodex.plans import history, silver
+
+    root = f"{data_dir}/sf0.001"
+    store = SnapshotStore(spark, str(tmp_path))
+    bronze = jobs._bronze(spark, root)
+    dates = [dt.date(2024, 6, 29), dt.date(2024, 6, 30), dt.date(2024, 7, 1)]
+    for d in dates + [dt.date(2024, 7, 1)]:
+        pipeline.keep_silver_run(store, silver.silver_from_bronze(bronze, d))
+    runs = store.read(pipeline.SILVER_RUNS)
+    assert sorted(r[0] for r in runs.select("analysis_date").distinct().collect()) == dates
+    one = silver.silver_from_bronze(bronze, dates[0]).count()
+    assert runs.count() == 3 * one
+    got = {(r.genre, r.month): (round(r.avg_engagement or 0, 9), round(r.avg_trend_score, 9))
+           for r in pipeline.genre_trends_from_runs(store).collect()}
+    want = {(r.genre, r.month): (round(r.avg_engagement or 0, 9), round(r.avg_trend_score, 9))
+            for r in history.genre_trends_history(silver.silver_from_bronze(bronze, dates[0]), dates).collect()}
+    assert got == want
