@@ -116,6 +116,15 @@ def rejects(model: str, source: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
+def rejected_rows(model: str, source: DataFrame) -> DataFrame:
+    """Whole rows of ``source`` that ``model``'s NULL filter drops, with the model and the reason."""
+    reason = None
+    for c in REQUIRED_COLUMNS[model]:
+        reason = F.when(F.col(c).isNull(), F.lit(c)) if reason is None else reason.when(F.col(c).isNull(), F.lit(c))
+    return (source.select("*", F.lit(model).alias("model"), reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 def bronze_rejects(sources: dict[str, DataFrame]) -> DataFrame:
     """Union of the rejects of every filtering bronze model; ``sources`` maps model to its input."""
     out = None

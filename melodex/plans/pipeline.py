@@ -123,6 +123,8 @@ def daily_refresh(spark: SparkSession, store: SnapshotStore, landed: DataFrame,
     Order: clean videos (over the previous day's snapshot), video search
     ingest, video detail ingest, search merge, album ingest, track ingest,
     chart ingest, genre-chart ingest, chart-album ingest, staging, model build.
+    Rejected landed responses and the rows the bronze NULL filters drop are
+    also written whole, to quarantine tables beside the snapshots.
     """
     run = DailyRun(spark, store, day, as_of, run_ts)
     validated = _landed.validate_responses(landed)
@@ -172,6 +174,14 @@ def daily_refresh(spark: SparkSession, store: SnapshotStore, landed: DataFrame,
               "video_text_clean": clean, "video_search_merge": merged}
     run.run_job("warehouse_stage", lambda: store.write("warehouse_stage", stage_sources(spark, staged)))
 
+    def quarantine() -> None:
+        inputs = {"catalog_tracks_bronze": snap("catalog_tracks"), "catalog_albums_bronze": snap("album_hits"),
+                  "genre_tracks_bronze": snap("genre_chart_entries"), "videos_bronze": clean,
+                  "video_hits_bronze": merged}
+        for model, source in inputs.items():
+            store.write(f"{model}__rejects", bronze.rejected_rows(model, source))
+    run.run_job("bronze_quarantine", quarantine)
+
     def models() -> None:
         snapshots = {n: snap(n) for n in SOURCE_TABLES}
         build_models(store, snapshots, clean, merged, as_of, run_ts)

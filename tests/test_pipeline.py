@@ -57,3 +57,17 @@ def test_kept_silver_runs_give_genre_history(spark, data_dir, tmp_path):
     want = {(r.genre, r.month): (round(r.avg_engagement or 0, 9), round(r.avg_trend_score, 9))
             for r in history.genre_trends_history(silver.silver_from_bronze(bronze, dates[0]), dates).collect()}
     assert got == want
+
+
+def test_quarantine_tables(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    store = SnapshotStore(spark, str(tmp_path))
+    pipeline.seed_store(store, jobs.sources(spark, root))
+    pipeline.daily_refresh(spark, store, jobs.read_table(spark, root, "landed_responses"), "20240701").collect()
+    rejects = store.read("catalog_tracks_bronze__rejects")
+    tracks = store.read("catalog_tracks")
+    bronze_rows = store.read("catalog_tracks_bronze").count()
+    assert rejects.count() + bronze_rows == tracks.count()
+    assert set(rejects.columns) >= set(tracks.columns) | {"model", "reason"}
+    landed = store.read("landed_quarantine")
+    assert landed.filter("reason IS NULL").count() == 0 and landed.count() > 0
