@@ -30,3 +30,18 @@ def test_silver_prunes_scan_columns(spark, data_dir):
 def test_bronze_filter_reaches_scan(spark, data_dir):
     plan = _plan(jobs.catalog_tracks_bronze(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(track_id), IsNotNull(name), IsNotNull(artist)]" in plan
+
+
+def test_silver_plan_without_broadcasts(spark, data_dir):
+    """With broadcasting off, as for large inputs, every join is a shuffle join."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.trend_silver(spark, f"{data_dir}/sf0.001")
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BroadcastHashJoin"):
+        assert bad not in plan
