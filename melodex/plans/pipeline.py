@@ -227,3 +227,33 @@ def keep_silver_run(store: SnapshotStore, silver_run: DataFrame) -> int:
 def genre_trends_from_runs(store: SnapshotStore) -> DataFrame:
     """Genre-by-month averages over every kept silver run (the genre history table)."""
     return gold.genre_trends(store.read(SILVER_RUNS, missing_ok=False))
+
+
+# The tables a daily refresh writes, with their row counts, as DuckDB SQL.
+# Ingest and clean jobs read the stored tables; the models read the updated
+# snapshots, which the WITH clause puts in place of the stored tables (the
+# cleaned videos stay those of the previous day).
+_INGEST_COUNT_SQL = {
+    "video_text_clean": bronze.CLEAN_VIDEOS_SQL,
+    "video_search_ingest": merge.VIDEO_SEARCH_INGEST_SQL,
+    "video_details_ingest": merge.VIDEO_DETAILS_INGEST_SQL,
+    "video_search_merge": f"WITH video_hits AS ({merge.VIDEO_SEARCH_INGEST_SQL}) {bronze.MERGED_HITS_SQL}",
+    "catalog_album_ingest": merge.CATALOG_ALBUM_INGEST_SQL,
+    "catalog_track_ingest": merge.CATALOG_TRACK_INGEST_SQL,
+    "chart_ingest": merge.CHART_INGEST_SQL,
+    "genre_chart_ingest": merge.GENRE_CHART_INGEST_SQL,
+    "chart_album_ingest": merge.CHART_ALBUM_INGEST_SQL,
+}
+
+_UPDATED_SNAPSHOTS = f"""
+album_hits AS ({merge.CATALOG_ALBUM_INGEST_SQL}),
+catalog_tracks AS ({merge.CATALOG_TRACK_INGEST_SQL}),
+chart_entries AS ({merge.CHART_INGEST_SQL}),
+genre_chart_entries AS ({merge.GENRE_CHART_INGEST_SQL}),
+video_hits AS ({merge.VIDEO_SEARCH_INGEST_SQL})
+"""
+
+DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t"
+     for name, sql in _INGEST_COUNT_SQL.items()]
+    + [f"SELECT * FROM (WITH {_UPDATED_SNAPSHOTS} {MODEL_BUILD_SQL}) m"])
