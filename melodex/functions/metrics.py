@@ -33,3 +33,13 @@ def genre_rank(c: Column, genres: tuple[int, ...] = GENRE_IDS) -> Column:
 def utc_wall_clock(ts: Column) -> Column:
     """An instant as its UTC wall-clock time without zone, whatever the session zone."""
     return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
+
+
+def utc_midnight(date: Column) -> Column:
+    """The instant of midnight UTC at the start of a date, whatever the session zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
+
+
+def month_start(date: Column) -> Column:
+    """Midnight UTC at the start of the first day of a date's month, as a timestamp."""
+    return utc_midnight(F.trunc(date, "month"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from melodex.functions.metrics import month_start
 from melodex.plans import silver as _silver
 
 
@@ -24,7 +25,7 @@ def genre_trends(silver: DataFrame) -> DataFrame:
     """Per video genre (the missing genre included) and month of the analysis date:
     mean engagement rate and mean trend score."""
     return (silver.groupBy(F.col("youtube_genre").alias("genre"),
-                           F.date_trunc("month", F.col("analysis_date").cast("timestamp")).alias("month"))
+                           month_start(F.col("analysis_date")).alias("month"))
             .agg(F.avg("youtube_engagement_rate").alias("avg_engagement"),
                  F.avg("trend_score").alias("avg_trend_score"))
             .orderBy(F.col("month").desc(), F.col("genre").asc_nulls_last()))

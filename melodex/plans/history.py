@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from melodex.functions.metrics import utc_midnight
 from melodex.plans import gold as _gold
 from melodex.plans import silver as _silver
 
@@ -41,7 +42,7 @@ def genre_trends_history(silver: DataFrame, run_dates: Sequence[_dt.date]) -> Da
         F.avg("youtube_engagement_rate").alias("avg_engagement"), F.avg("trend_score").alias("avg_trend_score"))
     months = F.array(*[F.lit(m) for m in covered_months(run_dates)])
     return (per_genre.select("genre", F.explode(months).alias("_m"), "avg_engagement", "avg_trend_score")
-            .select("genre", F.col("_m").cast("timestamp").alias("month"), "avg_engagement", "avg_trend_score")
+            .select("genre", utc_midnight(F.col("_m")).alias("month"), "avg_engagement", "avg_trend_score")
             .orderBy(F.col("month").desc(), F.col("genre").asc_nulls_last()))
 
 
