@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from melodex.session import write_through
 
-MAX_ROUNDS = 200
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return write_through(df, "components")
@@ -50,29 +48,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(own).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count() and a.subtract(b).isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """Number and checksum of a set of edges: equal for two rounds once nothing changes any more."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of an edge list (src, dst) but the smallest of each component.
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    ``component`` is that smallest node. Nodes may be of any type that can be ordered.
+    """
+    current = _checkpointed(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                            .filter(F.col("u") != F.col("v")).distinct())
+    before, now = None, _state(current)
+    while now != before and now[0]:
+        current = _checkpointed(_small_star(_large_star(current)))
+        before, now = now, _state(current)
+    # every node but the roots now has one edge, to the smallest node of its component
+    return current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component, component_size`` for every node of ``nodes``.
 
     ``nodes`` has a string column ``node``; ``edges`` has ``src`` and ``dst``.
     ``component`` is the smallest node of the component in binary string order.
     """
-    current = _checkpointed(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-                            .filter(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_large_star(current)))
-        if _same(nxt, current):
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # every non-root node now has one edge, to the smallest node of its component
-    roots = current.groupBy("u").agg(F.min("v").alias("component"))
-    labels = (nodes.select("node").distinct()
-              .join(roots, F.col("node") == F.col("u"), "left")
+    labels = (nodes.select("node").distinct().join(component_roots(edges), "node", "left")
               .select("node", F.coalesce("component", "node").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("node", "component", "component_size")
