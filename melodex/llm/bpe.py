@@ -152,8 +152,8 @@ def _encode_range(ranks: dict[bytes, int]):
 def _assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Puts the ids of a block's words where the words stand: one row for each of its documents."""
     answers = answers.sort_by("hash_range")
-    unpack = lambda name: np.concatenate([unpack(x.as_py()) for x in answers.column(name)] or [np.empty(0, "<u4")])
-    size, ids = unpack("counts").astype(np.int64), unpack("ids")
+    column = lambda name: np.concatenate([unpack(x.as_py()) for x in answers.column(name)] or [np.empty(0, "<u4")])
+    size, ids = column("counts").astype(np.int64), column("ids")
     start = np.cumsum(size) - size
     sorted_at = unpack(blocks.column("sorted_at")[0].as_py())
     start, size = start[sorted_at], size[sorted_at]
