@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from melodex.llm.storage import written
+
 
 class Rule(NamedTuple):
     """Allows or blocks a host and its subdomains, where the URL's path starts with the rule's."""
@@ -91,8 +93,8 @@ def reputation(outcomes: DataFrame) -> dict[str, DataFrame | float]:
     included). Rows with a null outcome don't count. ``outcomes`` is reduced to one
     row per host before anything else.
     """
-    hosts = with_levels(outcomes.where(F.col("bad").isNotNull()).groupBy("host")
-                        .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")))
+    hosts = written(with_levels(outcomes.where(F.col("bad").isNotNull()).groupBy("host")
+                                .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     start = ((total.bad or 0) + 0.5) / ((total.n or 0) + 1)  # the mean over all pages
     found: dict[str, DataFrame | float] = {"all": start}
@@ -127,7 +129,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
     weight = F.coalesce(F.col("of_host.weight"), F.lit(found["host strength"]))
     bound = mean - BOUND * F.sqrt(mean * (1 - mean) / (weight + 1))
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
-    record = hosts.select("host", mean.alias("bad_share"), bound.alias("bad_share_bound"))
+    # stored, so that the join below shuffles both sides and can split a host with very many pages
+    record = written(hosts.select("host", mean.alias("bad_share"), bound.alias("bad_share_bound")), "records")
     return (seen.join(record, "host").withColumn("fit", rule)
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", F.when(F.col("bad_share_bound") > MAX_BAD, "block").otherwise("allow"))
