@@ -24,7 +24,7 @@ from melodex.llm.words import binary, hashed_words, mix
 #: Counts above this are taken at face value.
 DISCOUNTED = 5
 #: Tokens in a block of documents, about.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 3_000_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 WORD, PAIR, HISTORY = 1, 2, 3
