@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from melodex.llm.packing import pack, ragged, unpack
-from melodex.llm.storage import written
+from melodex.llm.storage import written_by
 
 #: How the vocabulary's texts were split into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words in a block, and distinct words that one task encodes at a time, about.
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 3_000_000
 RANGE_WORDS = 400_000
 #: Stands between packed words; no UTF-8 text holds it.
 GAP = b"\xff"
@@ -175,7 +175,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     The ids are those of ``tiktoken`` for the whole text, with no special tokens. A null
     or empty text has none; rows that repeat a doc_id each keep their own.
     """
-    blocks = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_split, BLOCKS), "blocks")
+    blocks = written_by(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_split, BLOCKS), "blocks", "block")
     ranges = max(1, (blocks.agg(F.sum("n_words")).first()[0] or 0) // RANGE_WORDS)
     answers = (blocks.select("block", "words").mapInArrow(_deal(ranges), "block bigint, hash_range int, words binary")
                .groupBy("hash_range").applyInArrow(_encode_range(ranks), "block bigint, hash_range int, counts binary, ids binary"))

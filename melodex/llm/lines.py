@@ -118,18 +118,18 @@ def _needed(a: Column, b: Column) -> Column:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of ``sets`` that may be similar: ``x`` and ``y``, each the first line of its set."""
-    words = sets.select("first", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+    """Pairs of ``sets`` that may be similar: ``x`` and ``y``, the numbers of their sets."""
+    words = sets.select("set", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
     x, y = words.alias("x"), words.alias("y")
     size_x, size_y, at_x, at_y = (F.col(c) for c in ("x.size", "y.size", "x.at", "y.at"))
     shared = _needed(size_x, size_y)
     return (x.join(y, F.col("x.word") == F.col("y.word"))
-            .where((size_x < size_y) | ((size_x == size_y) & (F.col("x.first") < F.col("y.first"))))
+            .where((size_x < size_y) | ((size_x == size_y) & (F.col("x.set") < F.col("y.set"))))
             .where(size_x * SIMILARITY.denominator >= size_y * SIMILARITY.numerator)
             .where(at_x <= size_x - _needed(size_x, size_x))
             .where(F.least(at_x, at_y) + F.least(size_x - at_x, size_y - at_y) >= shared)
             .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= size_x + size_y - 2 * shared)
-            .select(F.col("x.first").alias("x"), F.col("y.first").alias("y")).distinct())
+            .select(F.col("x.set").alias("x"), F.col("y.set").alias("y")).distinct())
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -141,17 +141,20 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, lines in zip(batch.column(0).to_pylist(), binary(batch.column(1)).to_pylist(), batch.column(2).to_pylist()):
                 found = text.lower().split(b"\n")
-                words = [list({w for w in found[k].split()}) for k in lines]
+                words = [[w.decode(errors="backslashreplace") for w in set(found[k].split())] for k in lines]
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(lines), pa.int64()), pa.array(lines, pa.int32()),
-                                                  pa.array(words, pa.list_(pa.binary()))], ["doc_id", "line", "words"])
+                                                  pa.array(words, pa.list_(pa.string()))], ["doc_id", "line", "words"])
 
-    return (some.mapInArrow(run, "doc_id bigint, line int, words array<binary>").dropDuplicates(["doc_id", "line"])
+    return (some.mapInArrow(run, "doc_id bigint, line int, words array<string>").dropDuplicates(["doc_id", "line"])
             .select(F.struct("doc_id", "line").alias("first"), "words"))
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``x, y``: the first lines of every two sets whose Jaccard similarity reaches ``SIMILARITY``."""
-    pairs = written(candidates(sets), "pairs")
+    found = written(candidates(sets), "candidates")
+    first = lambda side: sets.select(F.col("set").alias(side), F.col("first").alias(f"first_{side}"))
+    pairs = written(found.join(first("x"), "x").join(first("y"), "y")
+                    .select(F.col("first_x").alias("x"), F.col("first_y").alias("y")), "pairs")
     lines = pairs.select(F.explode(F.array("x", "y")).alias("first")).distinct()
     words = written(_words_of(docs, lines), "line-words")
     both = (pairs.join(words.select(F.col("first").alias("x"), F.col("words").alias("words_x")), "x")
@@ -171,7 +174,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line")
     sets = written(line_sets(docs, frequent_words(docs)).groupBy("a", "b")
                    .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "prefix")).alias("least"))
-                   .select("a", "b", F.struct("least.doc_id", "least.line").alias("first"), "least.size", "least.sketch",
+                   .select(F.monotonically_increasing_id().alias("set"), "a", "b", F.struct("least.doc_id", "least.line").alias("first"), "least.size", "least.sketch",
                            "least.prefix"), "sets")
     similar = similar_sets(docs, sets)
     links = similar.unionByName(similar.select(F.col("x").alias("y"), F.col("y").alias("x")))

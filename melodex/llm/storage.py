@@ -19,3 +19,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``written``, in buckets by ``key``: grouping by it or joining on it later doesn't shuffle these rows again."""
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    table = f"{name}_{path[-32:]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table))
+    return spark.table(table)
