@@ -32,7 +32,7 @@ from melodex.llm.storage import written_by
 #: How the vocabulary's texts were split into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words in a block, and distinct words that one task encodes at a time, about.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
 RANGE_WORDS = 400_000
 #: Stands between packed words; no UTF-8 text holds it.
 GAP = b"\xff"
@@ -183,6 +183,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             .applyInArrow(_assemble, "doc_id bigint, ids array<int>"))
 
 
+def _decoded(ids: pa.Array, table: list[bytes]) -> list[bytes]:
+    return [b"".join(map(table.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids]
+
+
 def _bytes_of(ranks: dict[bytes, int]) -> list[bytes]:
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
@@ -196,9 +200,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b""
-                     for ids in batch.column(at)]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", pa.array(_decoded(batch.column(at), table), pa.binary()))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
@@ -208,17 +210,18 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sha = lambda data: hashlib.sha256(data).hexdigest()
-    for doc_ids, ids, decoded in (b.columns for b in batches):
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": doc_ids, "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
-            "ids_sha256": [sha(x.values.to_numpy().astype("<u4").tobytes()) for x in ids],
-            "decoded_sha256": [sha(x.as_buffer()) for x in decoded]})
-
-
 def token_digests(spark, sf_dir: str) -> DataFrame:
     """Encodes every document, decodes the ids again, and gives the number of tokens and digests of both."""
     ranks = read_ranks(rank_file())
-    encoded = encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
-    return decode(encoded, ranks).mapInArrow(_digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    table = _bytes_of(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        for doc_ids, ids in (b.columns for b in batches):
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": doc_ids, "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+                "ids_sha256": [sha(x.values.to_numpy().astype("<u4").tobytes()) for x in ids],
+                "decoded_sha256": [sha(x) for x in _decoded(ids, table)]})
+
+    return (encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
+            .mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from melodex.llm.storage import written
 from melodex.llm.words import SPACES, binary, hashed_words, mix
@@ -133,7 +134,7 @@ def candidates(sets: DataFrame) -> DataFrame:
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``first, words``: the distinct words of the given lines (first: doc_id and line), read again from the texts."""
+    """``first, words``: hashes of the distinct words of given lines (first: doc_id and line), read again from the texts."""
     wanted = lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line").alias("lines"))
     some = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
 
@@ -141,11 +142,11 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, lines in zip(batch.column(0).to_pylist(), binary(batch.column(1)).to_pylist(), batch.column(2).to_pylist()):
                 found = text.lower().split(b"\n")
-                words = [[w.decode(errors="backslashreplace") for w in set(found[k].split())] for k in lines]
+                words = [[xxh3_64_intdigest(w) - (1 << 63) for w in set(found[k].split())] for k in lines]
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(lines), pa.int64()), pa.array(lines, pa.int32()),
-                                                  pa.array(words, pa.list_(pa.string()))], ["doc_id", "line", "words"])
+                                                  pa.array(words, pa.list_(pa.int64()))], ["doc_id", "line", "words"])
 
-    return (some.mapInArrow(run, "doc_id bigint, line int, words array<string>").dropDuplicates(["doc_id", "line"])
+    return (some.mapInArrow(run, "doc_id bigint, line int, words array<bigint>").dropDuplicates(["doc_id", "line"])
             .select(F.struct("doc_id", "line").alias("first"), "words"))
 
 
