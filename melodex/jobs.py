@@ -275,7 +275,7 @@ def video_details_flatten(spark: SparkSession, root: str) -> DataFrame:
 # -- keyed merges -------------------------------------------------------------------------
 
 def video_search_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_video_hits(read_table(spark, root, "video_hits"),
+    return merge.merge_video_hits(read_table(spark, root, "video_hits", missing_ok=True),
                                   payloads.video_search_flatten(accepted(spark, root)))
 
 
@@ -284,7 +284,7 @@ def missing_video_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def video_details_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_videos(read_table(spark, root, "video_details"),
+    return merge.upsert_videos(read_table(spark, root, "video_details", missing_ok=True),
                                payloads.video_details_flatten(accepted(spark, root)))
 
 
@@ -293,23 +293,23 @@ def video_search_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_album_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.insert_albums(read_table(spark, root, "album_hits"),
+    return merge.insert_albums(read_table(spark, root, "album_hits", missing_ok=True),
                                payloads.album_search_flatten(accepted(spark, root)))
 
 
 def catalog_track_ingest(spark: SparkSession, root: str) -> DataFrame:
     acc = accepted(spark, root)
     flat = payloads.album_track_flatten(acc, payloads.album_search_flatten(acc))
-    return merge.insert_tracks(read_table(spark, root, "catalog_tracks"), flat)
+    return merge.insert_tracks(read_table(spark, root, "catalog_tracks", missing_ok=True), flat)
 
 
 def chart_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_chart(read_table(spark, root, "chart_entries"),
+    return merge.upsert_chart(read_table(spark, root, "chart_entries", missing_ok=True),
                               payloads.chart_flatten(accepted(spark, root)))
 
 
 def genre_chart_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_genre_chart(read_table(spark, root, "genre_chart_entries"),
+    return merge.upsert_genre_chart(read_table(spark, root, "genre_chart_entries", missing_ok=True),
                                     payloads.genre_chart_flatten(accepted(spark, root)))
 
 
@@ -427,5 +427,5 @@ def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Genre trend forecast from the dated video observations of the landing zone."""
     acc = accepted(spark, root)
     hits = merge.earliest_term_per_video(
-        merge.merge_video_hits(read_table(spark, root, "video_hits"), payloads.video_search_flatten(acc)))
+        merge.merge_video_hits(read_table(spark, root, "video_hits", missing_ok=True), payloads.video_search_flatten(acc)))
     return forecast.trend_forecast(payloads.video_details_flatten(acc), hits)

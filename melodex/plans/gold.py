@@ -18,7 +18,7 @@ def artist_performance(silver: DataFrame) -> DataFrame:
             .agg(F.count_distinct("track_id").cast("bigint").alias("track_count"),
                  F.avg("youtube_engagement_rate").alias("avg_engagement"),
                  F.avg("trend_score").alias("avg_trend_score"))
-            .orderBy(F.col("avg_trend_score").desc()))
+            .orderBy(F.col("avg_trend_score").desc(), "artist_name"))
 
 
 def genre_trends(silver: DataFrame) -> DataFrame:

@@ -54,9 +54,9 @@ def validate_responses(landed: DataFrame) -> DataFrame:
     """Landed rows with ``payload``, ``reason``, ``is_retry`` and ``item_count``.
 
     ``reason`` is the first failed check: 'status' (not 200), 'no_body',
-    'malformed' (not JSON), 'unknown_endpoint', 'error_body' (a top-level
-    ``error`` object) or 'no_list' (the endpoint's list is missing or not an
-    array).
+    'malformed' (not JSON), 'unknown_endpoint', or for want of the endpoint's
+    list as an array 'error_body' (there is a top-level ``error`` object) or
+    'no_list'.
     """
     flagged = _retry_flags(landed)
     payload = F.try_parse_json(F.col("body"))
@@ -69,8 +69,9 @@ def validate_responses(landed: DataFrame) -> DataFrame:
         .when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("payload").isNull(), F.lit("malformed"))
         .when(~F.col("endpoint").isin(*ENDPOINT_LISTS) | F.col("endpoint").isNull(), F.lit("unknown_endpoint"))
+        .when(items.isNotNull(), F.lit(None))
         .when(F.coalesce(error_obj, F.lit(False)), F.lit("error_body"))
-        .when(items.isNull(), F.lit("no_list"))
+        .otherwise(F.lit("no_list"))
     )
     return (with_payload
             .withColumn("reason", reason)
@@ -111,8 +112,9 @@ FROM (
               WHEN body IS NULL THEN 'no_body'
               WHEN NOT json_valid(body) THEN 'malformed'
               WHEN endpoint IS NULL OR endpoint NOT IN ({_ENDPOINTS_SQL}) THEN 'unknown_endpoint'
-              WHEN coalesce(json_type(body, '$.error') = 'OBJECT', false) THEN 'error_body'
-              WHEN coalesce(json_type(body, {_LIST_PATH_SQL}) <> 'ARRAY', true) THEN 'no_list'
+              WHEN json_type(body, {_LIST_PATH_SQL}) = 'ARRAY' THEN NULL
+              WHEN json_type(body, '$.error') = 'OBJECT' THEN 'error_body'
+              ELSE 'no_list'
          END AS reason,
          row_number() OVER (PARTITION BY batch, request_seq, endpoint, query, album_id, page_offset,
                                          genre_id, artist_id, body
