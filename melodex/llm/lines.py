@@ -3,13 +3,14 @@
 Lines are sets of words. Sets are ordered from rare to frequent words, so that two sets
 of sufficient Jaccard similarity share one of their first few words. Joining on those
 finds all candidates; the sizes, the positions of the shared word and a parity sketch
-rule out most of them, and the rest are compared word by word. Equal sets count once.
+rule out most of them, and the rest are compared word by word. Equal lines count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,35 +29,71 @@ SIMILARITY = Fraction(4, 5)
 FREQUENT = 1e-6
 #: Words counted in a task before it passes on their sums.
 COUNTED = 4_000_000
+#: 64-bit parts of a parity sketch: each word flips one bit, so sets differ in at least as many words as their sketches in bits.
+SKETCH = 4
 
 
 def _ceil(share: Fraction, size: np.ndarray | int) -> np.ndarray | int:
     return -(-share.numerator * size // share.denominator)
 
 
-def frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the frequent words, sorted, and the rank of each from 1, the rarest."""
+def _line_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For pieces of the texts: text and line number of each line with words; line and hash of each word."""
+    for first, last, w in hashed_words(texts):
+        if not len(w.hash):
+            continue
+        breaks = np.cumsum(w.data == 10, dtype=np.int64)  # each text begins after a line feed of its own
+        line = breaks[w.start]
+        new = np.append(True, line[1:] != line[:-1])
+        begins = np.cumsum([1] + [len(t) + 1 for t in texts[first:last - 1]])
+        yield w.text[new], line[new] - breaks[begins[w.text[new] - first] - 1], np.cumsum(new) - 1, w.hash
+
+
+def _identities(line: np.ndarray, word: np.ndarray) -> list[pa.Array]:
+    """Two hashes of each line's words in their order."""
+    start = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    place = (np.arange(len(word)) - start[line] + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return [pa.array(np.add.reduceat(mix((word ^ np.uint64(salt)) + place), start).view(np.int64)) for salt in (0, 0xA5A5A5A5)]
+
+
+def scan(docs: DataFrame) -> DataFrame:
+    """One reading of the texts for two kinds of rows: ``doc_id, line, a, b`` for lines with words; ``word, n`` for word counts.
+
+    ``a`` and ``b`` together identify a line's words. A word's counts come in several rows.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def flush() -> pa.RecordBatch:
+        def counts() -> pa.RecordBatch:
             words, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+            return rows(word=pa.array(words.view(np.int64)), n=pa.array(n.astype(np.int64)))
 
         for batch in batches:
-            for _, _, w in hashed_words([t.lower() for t in binary(batch.column(0)).to_pylist()]):
-                held.append(w.hash)
-                size += len(w.hash)
+            for text, number, line, word in _line_words([t.lower() for t in binary(batch.column(1)).to_pylist()]):
+                a, b = _identities(line, word)
+                yield rows(doc_id=batch.column(0).take(pa.array(text)), line=pa.array(number.astype(np.int32)), a=a, b=b)
+                held.append(word)
+                size += len(word)
                 if size >= COUNTED:
-                    yield flush()
+                    yield counts()
                     held, size = [], 0
         if size:
-            yield flush()
+            yield counts()
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id bigint, line int, a bigint, b bigint, word bigint, n bigint")
 
-    counts = written(docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
-                     "words")
+
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the frequent words, sorted, and the rank of each from 1, the rarest; from rows of ``word, n``."""
     total = counts.agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("n") >= max(1.0, FREQUENT * total)).toArrow()
+    found = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= max(1.0, FREQUENT * total)).toArrow()
     words, n = found.column("word").to_numpy().view(np.uint64), found.column("n").to_numpy()
     rank = np.empty(len(words), np.int64)
     rank[np.lexsort((words, n))] = np.arange(1, len(words) + 1)
@@ -64,50 +101,30 @@ def frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], rank[order]
 
 
-def _line_sets(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For pieces of the texts: text and line number of each line with words; line and hash of each word."""
-    for first, last, w in hashed_words(texts):
-        breaks = np.cumsum(w.data == 10, dtype=np.int64)  # each text begins after a line feed of its own
-        line = breaks[w.start]
-        new = np.append(True, line[1:] != line[:-1])[: len(line)]
-        begins = np.cumsum([1] + [len(t) + 1 for t in texts[first:last - 1]])
-        yield w.text[new], line[new] - breaks[begins[w.text[new] - first] - 1], np.cumsum(new) - 1, w.hash
-
-
-def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
-    """``doc_id, line, a, b`` for each line with words; ``a`` and ``b`` together identify its set of words.
-
-    With ``order`` (``frequent_words``) also the set's size, parity sketch and first words.
-    """
-    schema = "doc_id bigint, line int, a bigint, b bigint" + ", size int, sketch bigint, prefix array<bigint>" * (order is not None)
+def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Each line with words as a set: its identity as in ``scan``, size, parity sketch and first words by ``order`` (``frequent_words``)."""
+    schema = "doc_id bigint, line int, a bigint, b bigint, size int, sketch array<bigint>, prefix array<bigint>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch.column(0)
-            for text, number, line, word in _line_sets([t.lower() for t in binary(batch.column(1)).to_pylist()]):
-                if not len(word):
-                    continue
-                if order is None:
-                    rank = np.zeros(len(word), np.int64)
-                else:
-                    at = np.minimum(np.searchsorted(order[0], word), max(len(order[0]) - 1, 0))
-                    rank = np.where(order[0][at] == word, order[1][at], 0)
+            for text, number, line, word in _line_words([t.lower() for t in binary(batch.column(1)).to_pylist()]):
+                columns = [batch.column(0).take(pa.array(text)), pa.array(number.astype(np.int32)), *_identities(line, word)]
+                at = np.minimum(np.searchsorted(order[0], word), len(order[0]) - 1)
+                rank = np.where(order[0][at] == word, order[1][at], 0) if len(order[0]) else np.zeros(len(word), np.int64)
                 sort = np.lexsort((word, line * (1 << 21) + rank))
                 line, word = line[sort], word[sort]
                 once = np.append(True, (word[1:] != word[:-1]) | (line[1:] != line[:-1]))
                 line, word = line[once], word[once]
                 start = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-                columns = [doc_ids.take(pa.array(text)), pa.array(number.astype(np.int32)),
-                           pa.array(np.add.reduceat(mix(word), start).view(np.int64)),
-                           pa.array(np.add.reduceat(mix(word ^ np.uint64(0xA5A5A5A5)), start).view(np.int64))]
-                if order is not None:
-                    size = np.diff(np.append(start, len(word)))
-                    first = np.arange(len(word)) - start[line] < (size - _ceil(SIMILARITY, size) + 1)[line]
-                    ends = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int32), start))])
-                    columns += [pa.array(size.astype(np.int32)),
-                                pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (word >> np.uint64(58)), start).view(np.int64)),
-                                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word[first].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+                size = np.diff(np.append(start, len(word)))
+                first = np.arange(len(word)) - start[line] < (size - _ceil(SIMILARITY, size) + 1)[line]
+                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int32), start))])
+                bit, part = np.uint64(1) << (word >> np.uint64(58)), (word >> np.uint64(50)) % np.uint64(SKETCH)
+                sketch = np.stack([np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), start) for k in range(SKETCH)], axis=1)
+                columns += [pa.array(size.astype(np.int32)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * SKETCH, pa.int32()), pa.array(sketch.ravel().view(np.int64))),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word[first].view(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "a", "b", "size", "sketch", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
@@ -120,7 +137,8 @@ def _needed(a: Column, b: Column) -> Column:
 
 def candidates(sets: DataFrame) -> DataFrame:
     """Pairs of ``sets`` that may be similar: ``x`` and ``y``, the numbers of their sets."""
-    words = sets.select("set", "size", "sketch", F.posexplode("prefix").alias("at", "word"))
+    folded = reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
+    words = sets.select("set", "size", folded, F.posexplode("prefix").alias("at", "word"))
     x, y = words.alias("x"), words.alias("y")
     size_x, size_y, at_x, at_y = (F.col(c) for c in ("x.size", "y.size", "x.at", "y.at"))
     shared = _needed(size_x, size_y)
@@ -146,23 +164,25 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(lines), pa.int64()), pa.array(lines, pa.int32()),
                                                   pa.array(words, pa.list_(pa.int64()))], ["doc_id", "line", "words"])
 
-    return (some.mapInArrow(run, "doc_id bigint, line int, words array<bigint>").dropDuplicates(["doc_id", "line"])
+    return (some.mapInArrow(run, "doc_id bigint, line int, words array<bigint>")
             .select(F.struct("doc_id", "line").alias("first"), "words"))
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``x, y``: the first lines of every two sets whose Jaccard similarity reaches ``SIMILARITY``."""
+    """``earlier, later``: the first lines of every two sets whose Jaccard similarity reaches ``SIMILARITY``."""
     found = written(candidates(sets), "candidates")
-    first = lambda side: sets.select(F.col("set").alias(side), F.col("first").alias(f"first_{side}"))
-    pairs = written(found.join(first("x"), "x").join(first("y"), "y")
-                    .select(F.col("first_x").alias("x"), F.col("first_y").alias("y")), "pairs")
-    lines = pairs.select(F.explode(F.array("x", "y")).alias("first")).distinct()
+    side = lambda k: sets.select(F.col("set").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("first", "size", "sketch")))
+    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_x")[k].bitwiseXOR(F.col("sketch_y")[k])) for k in range(SKETCH)])
+    size_x, size_y = F.col("size_x"), F.col("size_y")
+    pairs = written(found.join(side("x"), "x").join(side("y"), "y").where(differ <= size_x + size_y - 2 * _needed(size_x, size_y))
+                    .select(F.least("first_x", "first_y").alias("earlier"), F.greatest("first_x", "first_y").alias("later")), "pairs")
+    lines = pairs.select(F.explode(F.array("earlier", "later")).alias("first")).distinct()
     words = written(_words_of(docs, lines), "line-words")
-    both = (pairs.join(words.select(F.col("first").alias("x"), F.col("words").alias("words_x")), "x")
-            .join(words.select(F.col("first").alias("y"), F.col("words").alias("words_y")), "y"))
-    shared = F.size(F.array_intersect("words_x", "words_y"))
-    union = F.size("words_x") + F.size("words_y") - shared
-    return both.where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select("x", "y")
+    of = lambda k: words.select(F.col("first").alias(k), F.col("words").alias(f"words_{k}"))
+    shared = F.size(F.array_intersect("words_earlier", "words_later"))
+    union = F.size("words_earlier") + F.size("words_later") - shared
+    return (pairs.join(of("earlier"), "earlier").join(of("later"), "later")
+            .where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select("earlier", "later"))
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -172,16 +192,16 @@ def later_copies(docs: DataFrame) -> DataFrame:
     upper and lower case A-Z being equal; whether that one is removed itself doesn't
     matter. Lines without words never go.
     """
-    at = F.struct("doc_id", "line")
-    sets = written(line_sets(docs, frequent_words(docs)).groupBy("a", "b")
+    read = written(scan(docs), "lines")
+    order = frequent_words(read.where("word is not null").select("word", "n"))
+    sets = written(line_sets(docs, order).groupBy("a", "b")
                    .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "prefix")).alias("least"))
-                   .select(F.monotonically_increasing_id().alias("set"), "a", "b", F.struct("least.doc_id", "least.line").alias("first"), "least.size", "least.sketch",
-                           "least.prefix"), "sets")
-    similar = similar_sets(docs, sets)
-    links = similar.unionByName(similar.select(F.col("x").alias("y"), F.col("y").alias("x")))
-    earliest = links.groupBy(F.col("x").alias("first")).agg(F.min("y").alias("other"))
+                   .select(F.monotonically_increasing_id().alias("set"), "a", "b", F.struct("least.doc_id", "least.line").alias("first"),
+                           "least.size", "least.sketch", "least.prefix"), "sets")
+    earliest = similar_sets(docs, sets).groupBy(F.col("later").alias("first")).agg(F.min("earlier").alias("other"))
     known = sets.select("a", "b", "first").join(earliest, "first", "left").select("a", "b", F.least("first", "other").alias("first"))
-    return (line_sets(docs).join(known, ["a", "b"]).where(F.col("first") < at)
+    return (read.where("a is not null").select("doc_id", "line", "a", "b").join(known, ["a", "b"])
+            .where(F.col("first") < F.struct("doc_id", "line"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +16,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Frees the shuffle files of each write as it ends: the stored table takes their place."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, stored, and read back: a lost executor costs no recomputation of what led here."""
     path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with _shuffles_dropped(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,5 +42,6 @@ def written_by(df: DataFrame, name: str, key: str) -> DataFrame:
     path = new_folder(spark, name)
     table = f"{name}_{path[-32:]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table))
+    with _shuffles_dropped(spark):
+        df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
     return spark.table(table)
