@@ -28,6 +28,17 @@ def item_list(payload: Column, endpoint: Column) -> Column:
     return branches
 
 
+def parsed_body(body: Column) -> Column:
+    """The body as a VARIANT; NULL when it is not one JSON value with nothing after it.
+
+    Spark's parser stops at the end of the first value.  Parsed as the first
+    of two array elements, a body with trailing text breaks the array or
+    keeps the second element, a number, out of its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",7]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "int") == 7, F.variant_get(pair, "$[0]", "variant"))
+
+
 def _retry_flags(landed: DataFrame) -> DataFrame:
     """``is_retry``: an earlier copy (by fetched_at, then response_id) of the same request exists.
 
@@ -59,8 +70,7 @@ def validate_responses(landed: DataFrame) -> DataFrame:
     'no_list'.
     """
     flagged = _retry_flags(landed)
-    payload = F.try_parse_json(F.col("body"))
-    with_payload = flagged.withColumn("payload", payload)
+    with_payload = flagged.withColumn("payload", parsed_body(F.col("body")))
     items = item_list(F.col("payload"), F.col("endpoint"))
     error_obj = F.startswith(
         F.schema_of_variant(F.variant_get(F.col("payload"), "$.error", "variant")), F.lit("OBJECT"))

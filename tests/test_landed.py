@@ -113,3 +113,17 @@ def test_landed_tables_flatten(spark, data_dir):
     for name in ("album_search_flatten", "chart_flatten", "video_search_flatten", "video_details_flatten"):
         df = getattr(jobs, name)(spark, root)
         assert df.count() == df.select("response_id", "item_pos").distinct().count(), name
+
+
+@pytest.mark.parametrize("body, reason", [
+    ('{"items": []}', None),
+    (' {"items": []}\n', None),
+    ('{"items": []} trailing', "malformed"),
+    ('{"items": []}]', "malformed"),
+    ('{"items": []}, {"items": []}', "malformed"),
+    ("", "malformed"),
+    ("null", "no_list"),
+])
+def test_body_must_be_one_json_value(spark, body, reason):
+    rows = spark.createDataFrame([_resp(1, "video_search", body)], schemas.LANDED_RESPONSES)
+    assert landed.landed_response_validation(rows).first().reason == reason

@@ -17,6 +17,7 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
         ("v1", 'He said "hi", then\nleft 🎵', "c", "  padded  ", dt.datetime(2024, 1, 1, 1, 2, 3, 456789, tzinfo=UTC),
          1.5, 10, 1, 0, 0, "", ""),
         ("v2", None, None, None, None, 0.0, 0, 0, 0, 0, "a,b", "\\N-like"),
+        ("v3", "\\N", "\\\\N", "N", None, 0.0, 0, 0, 0, 0, "\\", "\\N\n"),
     ]
     df = spark.createDataFrame(rows, schemas.VIDEO_DETAILS)
     warehouse.write_csv(df, str(tmp_path / "csv"))
