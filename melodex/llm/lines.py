@@ -4,6 +4,10 @@ Lines are sets of words. Sets are ordered from rare to frequent words, so that t
 of sufficient Jaccard similarity share one of their first few words. Joining on those
 finds all candidates; the sizes, the positions of the shared word and a parity sketch
 rule out most of them, and the rest are compared word by word. Equal lines count once.
+
+A line goes as soon as one earlier line resembles it. So each is first compared with the
+few earlier lines that it most likely copies, and only those that this leaves open take part
+in the full join as later lines: thousands of copies of a line don't make millions of pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ FREQUENT = 1e-6
 COUNTED = 4_000_000
 #: 64-bit parts of a parity sketch: each word flips one bit, so sets differ in at least as many words as their sketches in bits.
 SKETCH = 4
+#: Keys by which a line finds lines that it may copy, and minimum hashes in each key. More keys leave fewer copies to the full join.
+KEYS, HASHES = 4, 3
 
 
 def _ceil(share: Fraction, size: np.ndarray | int) -> np.ndarray | int:
@@ -56,6 +62,15 @@ def _identities(line: np.ndarray, word: np.ndarray) -> list[pa.Array]:
     return [pa.array(np.add.reduceat(mix((word ^ np.uint64(salt)) + place), start).view(np.int64)) for salt in (0, 0xA5A5A5A5)]
 
 
+def _likeness(word: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``KEYS`` keys for each set; two sets have a given key in common with the chance of their Jaccard similarity to the power of ``HASHES``."""
+    keys = np.zeros((len(start), KEYS), np.uint64)
+    for k in range(KEYS * HASHES):
+        least = np.minimum.reduceat(word * np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)), start)
+        keys[:, k % KEYS] = mix(keys[:, k % KEYS] + least + np.uint64(k))
+    return keys
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One reading of the texts for two kinds of rows: ``doc_id, line, a, b`` for lines with words; ``word, n`` for word counts.
 
@@ -102,8 +117,9 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each line with words as a set: its identity as in ``scan``, size, parity sketch and first words by ``order`` (``frequent_words``)."""
-    schema = "doc_id bigint, line int, a bigint, b bigint, size int, sketch array<bigint>, prefix array<bigint>"
+    """Each line with words as a set: its identity as in ``scan``, size, parity sketch, likeness keys and first words by ``order`` (``frequent_words``)."""
+    schema = "doc_id bigint, line int, a bigint, b bigint, size int, sketch array<bigint>, keys array<bigint>, prefix array<bigint>"
+    lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel().view(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,10 +137,9 @@ def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray]) -> DataFram
                 ends = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int32), start))])
                 bit, part = np.uint64(1) << (word >> np.uint64(58)), (word >> np.uint64(50)) % np.uint64(SKETCH)
                 sketch = np.stack([np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), start) for k in range(SKETCH)], axis=1)
-                columns += [pa.array(size.astype(np.int32)),
-                            pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1) * SKETCH, pa.int32()), pa.array(sketch.ravel().view(np.int64))),
+                columns += [pa.array(size.astype(np.int32)), lists(sketch), lists(_likeness(word, start)),
                             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word[first].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "a", "b", "size", "sketch", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "a", "b", "size", "sketch", "keys", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
@@ -135,17 +150,32 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * share.numerator / F.lit(share.denominator) - 1e-9)
 
 
+def _apart(x: str, y: str) -> Column:
+    """In how many words two sets differ at least, by their parity sketches."""
+    return reduce(Column.__add__, [F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH)])
+
+
+def likely_copies(sets: DataFrame) -> DataFrame:
+    """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out."""
+    keyed = sets.select("first", "size", "sketch", F.explode("keys").alias("key"))
+    leaders = (keyed.groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"), F.count("*").alias("n"))
+               .where("n > 1").select("key", "x"))
+    size_x, size_y = F.col("x.size"), F.col("size")
+    return (keyed.join(leaders, "key").where(F.col("x.first") < F.col("first"))
+            .where(_apart("x.sketch", "sketch") <= size_x + size_y - 2 * _needed(size_x, size_y))
+            .select(F.col("x.first").alias("earlier"), F.col("first").alias("later")).distinct())
+
+
 def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of ``sets`` that may be similar: ``x`` and ``y``, the numbers of their sets."""
+    """Pairs of ``sets`` that may be similar, the later one being ``open``: ``x`` and ``y``, the numbers of their sets."""
     folded = reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
-    words = sets.select("set", "size", folded, F.posexplode("prefix").alias("at", "word"))
-    x, y = words.alias("x"), words.alias("y")
+    words = sets.select("set", "first", "open", "size", folded, F.posexplode("prefix").alias("at", "word"))
+    x, y = words.alias("x"), words.where("open").alias("y")
     size_x, size_y, at_x, at_y = (F.col(c) for c in ("x.size", "y.size", "x.at", "y.at"))
     shared = _needed(size_x, size_y)
     return (x.join(y, F.col("x.word") == F.col("y.word"))
-            .where((size_x < size_y) | ((size_x == size_y) & (F.col("x.set") < F.col("y.set"))))
-            .where(size_x * SIMILARITY.denominator >= size_y * SIMILARITY.numerator)
-            .where(at_x <= size_x - _needed(size_x, size_x))
+            .where(F.col("x.first") < F.col("y.first"))
+            .where(F.least(size_x, size_y) * SIMILARITY.denominator >= F.greatest(size_x, size_y) * SIMILARITY.numerator)
             .where(F.least(at_x, at_y) + F.least(size_x - at_x, size_y - at_y) >= shared)
             .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= size_x + size_y - 2 * shared)
             .select(F.col("x.set").alias("x"), F.col("y.set").alias("y")).distinct())
@@ -168,21 +198,28 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "line").alias("first"), "words"))
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``earlier, later``: the first lines of every two sets whose Jaccard similarity reaches ``SIMILARITY``."""
-    found = written(candidates(sets), "candidates")
-    side = lambda k: sets.select(F.col("set").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("first", "size", "sketch")))
-    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_x")[k].bitwiseXOR(F.col("sketch_y")[k])) for k in range(SKETCH)])
-    size_x, size_y = F.col("size_x"), F.col("size_y")
-    pairs = written(found.join(side("x"), "x").join(side("y"), "y").where(differ <= size_x + size_y - 2 * _needed(size_x, size_y))
-                    .select(F.least("first_x", "first_y").alias("earlier"), F.greatest("first_x", "first_y").alias("later")), "pairs")
+def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``first``: the later lines of those ``pairs`` (earlier, later) whose Jaccard similarity reaches ``SIMILARITY``."""
     lines = pairs.select(F.explode(F.array("earlier", "later")).alias("first")).distinct()
     words = written(_words_of(docs, lines), "line-words")
     of = lambda k: words.select(F.col("first").alias(k), F.col("words").alias(f"words_{k}"))
     shared = F.size(F.array_intersect("words_earlier", "words_later"))
     union = F.size("words_earlier") + F.size("words_later") - shared
     return (pairs.join(of("earlier"), "earlier").join(of("later"), "later")
-            .where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select("earlier", "later"))
+            .where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select(F.col("later").alias("first")).distinct())
+
+
+def copied_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``first``: the first lines of those ``sets`` that an earlier line resembles."""
+    copies = written(_similar(docs, written(likely_copies(sets), "likely-copies")), "copies")
+    left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
+    found = written(candidates(left), "candidates")
+    side = lambda k: sets.select(F.col("set").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("first", "size", "sketch")))
+    size_x, size_y = F.col("size_x"), F.col("size_y")
+    pairs = written(found.join(side("x"), "x").join(side("y"), "y")
+                    .where(_apart("sketch_x", "sketch_y") <= size_x + size_y - 2 * _needed(size_x, size_y))
+                    .select(F.col("first_x").alias("earlier"), F.col("first_y").alias("later")), "pairs")
+    return copies.union(_similar(docs, pairs))
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -195,13 +232,13 @@ def later_copies(docs: DataFrame) -> DataFrame:
     read = written(scan(docs), "lines")
     order = frequent_words(read.where("word is not null").select("word", "n"))
     sets = written(line_sets(docs, order).groupBy("a", "b")
-                   .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "prefix")).alias("least"))
+                   .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "keys", "prefix")).alias("least"))
                    .select(F.monotonically_increasing_id().alias("set"), "a", "b", F.struct("least.doc_id", "least.line").alias("first"),
-                           "least.size", "least.sketch", "least.prefix"), "sets")
-    earliest = similar_sets(docs, sets).groupBy(F.col("later").alias("first")).agg(F.min("earlier").alias("other"))
-    known = sets.select("a", "b", "first").join(earliest, "first", "left").select("a", "b", F.least("first", "other").alias("first"))
+                           "least.size", "least.sketch", "least.keys", "least.prefix"), "sets")
+    copied = copied_sets(docs, sets).withColumn("copied", F.lit(True))
+    known = sets.select("a", "b", "first").join(copied, "first", "left")
     return (read.where("a is not null").select("doc_id", "line", "a", "b").join(known, ["a", "b"])
-            .where(F.col("first") < F.struct("doc_id", "line"))
+            .where(F.col("copied").isNotNull() | (F.col("first") < F.struct("doc_id", "line")))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 

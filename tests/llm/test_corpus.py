@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 from math import log10
@@ -55,6 +56,21 @@ def test_line_dedup(spark, docs):
     assert lines.later_copies(empty(spark)).count() == 0
 
 
+def test_lines_go_if_any_earlier_one_is_similar(spark):
+    """Copies that drift from their source: some resemble only a line in between, some only a removed one."""
+    rng = random.Random(5)
+    rows, seen, want = [], [], {}
+    for k in range(300):
+        words = set(rng.choice(seen[-40:])) if seen and k % 10 else {f"w{rng.randrange(400)}" for _ in range(rng.randrange(4, 40))}
+        words = {w for w in words if rng.random() > 0.12} | {f"w{rng.randrange(400)}" for _ in range(rng.randrange(3))}
+        if words and any(len(words & x) * 5 >= len(words | x) * 4 for x in seen):
+            want[k] = [0]
+        rows.append((k, " ".join(sorted(words, key=lambda _: rng.random()))))
+        seen.append(words)
+    assert 50 < len(want) < 250
+    assert {r.doc_id: r.lines for r in lines.later_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.example.net/en/1"), (2, "http://B.example.net/fr?x"), (3, None), (4, "no scheme"),
                                    (5, "https://bad.site.org/1"), (6, "https://good.site.org")], "page_id long, url string")
