@@ -37,6 +37,8 @@ COUNTED = 4_000_000
 SKETCH = 4
 #: Keys by which a line finds lines that it may copy, and minimum hashes in each key. More keys leave fewer copies to the full join.
 KEYS, HASHES = 4, 3
+#: The full join takes the words in so many parts, one after the other, so that its shuffle files needn't all be there at once.
+PARTS = 3
 
 
 def _ceil(share: Fraction, size: np.ndarray | int) -> np.ndarray | int:
@@ -150,35 +152,35 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * share.numerator / F.lit(share.denominator) - 1e-9)
 
 
-def _apart(x: str, y: str) -> Column:
-    """In how many words two sets differ at least, by their parity sketches."""
-    return reduce(Column.__add__, [F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH)])
+def _folded() -> Column:
+    """A sketch in a single part: it rules out less, and takes less room in a shuffle."""
+    return reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
 
 
 def likely_copies(sets: DataFrame) -> DataFrame:
     """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out."""
-    keyed = sets.select("first", "size", "sketch", F.explode("keys").alias("key"))
+    keyed = sets.select("first", "size", _folded(), F.explode("keys").alias("key"))
     leaders = (keyed.groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"), F.count("*").alias("n"))
                .where("n > 1").select("key", "x"))
     size_x, size_y = F.col("x.size"), F.col("size")
     return (keyed.join(leaders, "key").where(F.col("x.first") < F.col("first"))
-            .where(_apart("x.sketch", "sketch") <= size_x + size_y - 2 * _needed(size_x, size_y))
+            .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("sketch"))) <= size_x + size_y - 2 * _needed(size_x, size_y))
             .select(F.col("x.first").alias("earlier"), F.col("first").alias("later")).distinct())
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of ``sets`` that may be similar, the later one being ``open``: ``x`` and ``y``, the numbers of their sets."""
-    folded = reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
-    words = sets.select("set", "first", "open", "size", folded, F.posexplode("prefix").alias("at", "word"))
-    x, y = words.alias("x"), words.where("open").alias("y")
+def candidates(sets: DataFrame, part: int) -> DataFrame:
+    """``earlier, later``: pairs of ``sets`` that may be similar, the later one being ``open``, by the shared words of one of the ``PARTS``."""
+    words = (sets.select("first.doc_id", "first.line", "open", "size", _folded(), F.posexplode("prefix").alias("at", "word"))
+             .where(F.pmod("word", F.lit(PARTS)) == part))
+    x, y = words.drop("open").alias("x"), words.where("open").drop("open").alias("y")
     size_x, size_y, at_x, at_y = (F.col(c) for c in ("x.size", "y.size", "x.at", "y.at"))
     shared = _needed(size_x, size_y)
     return (x.join(y, F.col("x.word") == F.col("y.word"))
-            .where(F.col("x.first") < F.col("y.first"))
+            .where((F.col("x.doc_id") < F.col("y.doc_id")) | ((F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line") < F.col("y.line"))))
             .where(F.least(size_x, size_y) * SIMILARITY.denominator >= F.greatest(size_x, size_y) * SIMILARITY.numerator)
             .where(F.least(at_x, at_y) + F.least(size_x - at_x, size_y - at_y) >= shared)
             .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= size_x + size_y - 2 * shared)
-            .select(F.col("x.set").alias("x"), F.col("y.set").alias("y")).distinct())
+            .select(F.struct("x.doc_id", "x.line").alias("earlier"), F.struct("y.doc_id", "y.line").alias("later")).distinct())
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -213,12 +215,12 @@ def copied_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``first``: the first lines of those ``sets`` that an earlier line resembles."""
     copies = written(_similar(docs, written(likely_copies(sets), "likely-copies")), "copies")
     left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
-    found = written(candidates(left), "candidates")
-    side = lambda k: sets.select(F.col("set").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("first", "size", "sketch")))
-    size_x, size_y = F.col("size_x"), F.col("size_y")
-    pairs = written(found.join(side("x"), "x").join(side("y"), "y")
-                    .where(_apart("sketch_x", "sketch_y") <= size_x + size_y - 2 * _needed(size_x, size_y))
-                    .select(F.col("first_x").alias("earlier"), F.col("first_y").alias("later")), "pairs")
+    found = reduce(DataFrame.union, [written(candidates(left, k), "candidates") for k in range(PARTS)]).distinct()
+    side = lambda k: sets.select(F.col("first").alias(k), F.col("size").alias(f"size_{k}"), F.col("sketch").alias(f"sketch_{k}"))
+    size_x, size_y = F.col("size_earlier"), F.col("size_later")
+    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_earlier")[k].bitwiseXOR(F.col("sketch_later")[k])) for k in range(SKETCH)])
+    pairs = written(found.join(side("earlier"), "earlier").join(side("later"), "later")
+                    .where(differ <= size_x + size_y - 2 * _needed(size_x, size_y)).select("earlier", "later"), "pairs")
     return copies.union(_similar(docs, pairs))
 
 
@@ -233,7 +235,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
     order = frequent_words(read.where("word is not null").select("word", "n"))
     sets = written(line_sets(docs, order).groupBy("a", "b")
                    .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "keys", "prefix")).alias("least"))
-                   .select(F.monotonically_increasing_id().alias("set"), "a", "b", F.struct("least.doc_id", "least.line").alias("first"),
+                   .select("a", "b", F.struct("least.doc_id", "least.line").alias("first"),
                            "least.size", "least.sketch", "least.keys", "least.prefix"), "sets")
     copied = copied_sets(docs, sets).withColumn("copied", F.lit(True))
     known = sets.select("a", "b", "first").join(copied, "first", "left")
