@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
 from melodex.operators import components, enrich, merge, payloads
-from melodex.plans import approx, bronze, forecast, gold, history, pipeline, reports, silver
+from melodex.plans import approx, bronze, forecast, gold, history, pipeline, reports, silver, timelines
 from melodex.session import work_root
 from melodex.sources import landed as _landed
 from melodex.sources import warehouse
@@ -256,6 +256,17 @@ def chart_flatten(spark: SparkSession, root: str) -> DataFrame:
     return payloads.chart_flatten(accepted(spark, root))
 
 
+def chart_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Climbs, falls, debuts and returns of every track in the landed charts."""
+    return timelines.chart_movement(chart_flatten(spark, root))
+
+
+def engagement_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and comments that each genre's videos gain per day."""
+    hits = bronze.video_hits_bronze(merge.earliest_term_per_video(read_table(spark, root, "video_hits")))
+    return timelines.engagement_timeline(read_table(spark, root, "video_counters"), hits)
+
+
 def genre_chart_flatten(spark: SparkSession, root: str) -> DataFrame:
     return payloads.genre_chart_flatten(accepted(spark, root))
 

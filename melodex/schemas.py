@@ -37,6 +37,10 @@ VIDEO_DETAILS_RATED = _schema(*[(f.name, f.dataType) for f in VIDEO_DETAILS.fiel
 
 VIDEO_HITS = _schema(("video_id", S), ("genre", S))
 
+VIDEO_COUNTERS = _schema(
+    ("video_id", S), ("snapshot_date", T.DateType()), ("views", L), ("likes", L), ("favorite_count", L), ("comment_count", L),
+)
+
 LANDED_RESPONSES = _schema(
     ("response_id", L), ("batch", L), ("request_seq", L), ("endpoint", S), ("query", S),
     ("album_id", S), ("page_offset", L), ("genre_id", L), ("artist_id", L),
@@ -50,5 +54,6 @@ BY_NAME = {
     "genre_chart_entries": GENRE_CHART_ENTRIES,
     "video_details": VIDEO_DETAILS,
     "video_hits": VIDEO_HITS,
+    "video_counters": VIDEO_COUNTERS,
     "landed_responses": LANDED_RESPONSES,
 }

@@ -37,6 +37,6 @@ def duck_views(root: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in SOURCE_TABLES + (LANDED_TABLE,):
+    for t in SOURCE_TABLES + (LANDED_TABLE, "video_counters"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
