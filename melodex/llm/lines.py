@@ -36,9 +36,9 @@ COUNTED = 4_000_000
 #: 64-bit parts of a parity sketch: each word flips one bit, so sets differ in at least as many words as their sketches in bits.
 SKETCH = 4
 #: Keys by which a line finds lines that it may copy, and minimum hashes in each key. More keys leave fewer copies to the full join.
-KEYS, HASHES = 4, 3
+KEYS, HASHES = 3, 3
 #: The full join takes the words in so many parts, one after the other, so that its shuffle files needn't all be there at once.
-PARTS = 3
+PARTS = 2
 
 
 def _ceil(share: Fraction, size: np.ndarray | int) -> np.ndarray | int:
@@ -160,10 +160,11 @@ def _folded() -> Column:
 def likely_copies(sets: DataFrame) -> DataFrame:
     """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out."""
     keyed = sets.select("first", "size", _folded(), F.explode("keys").alias("key"))
-    leaders = (keyed.groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"), F.count("*").alias("n"))
-               .where("n > 1").select("key", "x"))
+    leaders = keyed.groupBy("key").agg(F.min("first.doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    alike = written(keyed.join(leaders, "key"), "alike-lines")
+    earliest = alike.where("first.doc_id = leader").groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"))
     size_x, size_y = F.col("x.size"), F.col("size")
-    return (keyed.join(leaders, "key").where(F.col("x.first") < F.col("first"))
+    return (alike.join(earliest, "key").where(F.col("x.first") < F.col("first"))
             .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("sketch"))) <= size_x + size_y - 2 * _needed(size_x, size_y))
             .select(F.col("x.first").alias("earlier"), F.col("first").alias("later")).distinct())
 
