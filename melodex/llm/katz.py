@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from melodex.llm.packing import REQUEST, answered, census, pack, ranges_for, requests, sum_by_key, unpack
+from melodex.llm.packing import REQUEST, SUM, answered, census, pack, ranges_for, requests, sum_by_key, unpack
 from melodex.llm.storage import written
 from melodex.llm.words import binary, hashed_words, mix
 
@@ -189,8 +189,8 @@ def _score_seen(model: Model):
             "base": lists(total(base), pa.float64()), "score": lists(total(score), pa.float64()),
             "unseen": lists(total((~seen).astype(np.int64)), pa.int64()),
             "places": pa.array([pack(number[before[~seen]])], pa.binary()),
-            "keys": pa.array([words[histories].tobytes()], pa.binary()), "seen": pa.array([pack(count[histories])], pa.binary()),
-            "sums": pa.array([pack(sums[histories])], pa.binary())})
+            "keys": pa.array([words[histories].tobytes()], pa.binary()), "seen": pa.array([pack(count[histories], SUM)], pa.binary()),
+            "sums": pa.array([pack(sums[histories], SUM)], pa.binary())})
 
     return run
 
@@ -200,7 +200,7 @@ def _ask_histories(ranges: int):
         for batch in batches:
             for block, keys, sums in zip(*batch.columns):
                 keys = np.frombuffer(keys.as_buffer(), np.uint64)
-                for row in requests(block.as_py(), HISTORY, keys, unpack(sums.as_py()).reshape(len(keys), -1), ranges):
+                for row in requests(block.as_py(), HISTORY, keys, unpack(sums.as_py(), SUM).reshape(len(keys), -1), ranges):
                     yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
 
     return run
@@ -212,7 +212,7 @@ def _add_backoff(model: Model):
         column = {name: blocks.column(name)[0] for name in blocks.column_names}
         values = {name: column[name].values for name in ("doc_ids", "train", "n_tokens", "n_known", "base", "score", "unseen")}
         sums = answered(answers, HISTORY)[0].T.astype(np.int64)
-        weight = np.log10(model.backoff(unpack(column["seen"].as_py()).astype(np.int64), sums)) if len(sums) else np.zeros(1)
+        weight = np.log10(model.backoff(unpack(column["seen"].as_py(), SUM).astype(np.int64), sums)) if len(sums) else np.zeros(1)
         ends = np.cumsum(values["unseen"].to_numpy())
         so_far = np.concatenate([[0.0], np.cumsum(weight[unpack(column["places"].as_py())])])
         added = so_far[ends] - so_far[ends - values["unseen"].to_numpy()]

@@ -22,6 +22,8 @@ REQUEST = "block bigint, kind int, hash_range int, keys binary, sums binary"
 ANSWER = "block bigint, kind int, hash_range int, n bigint, sums binary, owned binary, census array<bigint>"
 #: Totals up to this are counted in the census.
 CENSUS = 6
+#: Sums over a corpus pass 32 bits; their high bytes are mostly zero and compress to almost nothing.
+SUM = "<u8"
 
 
 def pack(x: np.ndarray, dtype: str = "<u4") -> bytes:
@@ -52,12 +54,12 @@ def requests(block: int, kind: int, keys: np.ndarray, sums: np.ndarray, ranges:
     for k in np.flatnonzero(np.diff(ends)):
         part = slice(ends[k], ends[k + 1])
         yield {"block": block, "kind": kind, "hash_range": int(k),
-               "keys": pack(np.diff(keys[part], prepend=np.uint64(0)), "<u8"), "sums": pack(sums[part].T)}
+               "keys": pack(np.diff(keys[part], prepend=np.uint64(0)), "<u8"), "sums": pack(sums[part].T, SUM)}
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     keys = [np.cumsum(unpack(x.as_py(), "<u8"), dtype=np.uint64) for x in table.column("keys")]
-    sums = [unpack(x.as_py()).reshape(-1, len(k)) for x, k in zip(table.column("sums"), keys)]
+    sums = [unpack(x.as_py(), SUM).reshape(-1, len(k)) for x, k in zip(table.column("sums"), keys)]
     ends = np.cumsum([len(k) for k in keys])[:-1]
     keys, sums = np.concatenate(keys), np.concatenate(sums, axis=1)
     order = np.lexsort((sums[0] == 0, keys))  # who holds some of a key comes before who only asks
@@ -71,7 +73,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     census = np.append(np.bincount(np.minimum(totals[0], CENSUS + 1), minlength=CENSUS + 2), totals[0].sum())
     answers = np.split(totals[:, back], ends, axis=1)
     return pa.table({"block": table.column("block"), "kind": table.column("kind"), "hash_range": table.column("hash_range"),
-                     "n": [x.shape[1] for x in answers], "sums": pa.array([pack(x) for x in answers], pa.binary()),
+                     "n": [x.shape[1] for x in answers], "sums": pa.array([pack(x, SUM) for x in answers], pa.binary()),
                      "owned": pa.array([zstandard.compress(np.packbits(x).tobytes()) for x in np.split(owned, ends)], pa.binary()),
                      "census": pa.array([census] + [None] * (len(answers) - 1), pa.list_(pa.int64()))})
 
@@ -98,6 +100,6 @@ def answered(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     sums, owned = [], []
     for total, mark, n in zip(mine.column("sums"), mine.column("owned"), mine.column("n")):
         n = n.as_py()
-        sums.append(unpack(total.as_py()).reshape(-1, n))
+        sums.append(unpack(total.as_py(), SUM).reshape(-1, n))
         owned.append(np.unpackbits(np.frombuffer(zstandard.decompress(mark.as_py()), np.uint8), count=n))
     return (np.concatenate(sums, axis=1), np.concatenate(owned).astype(bool)) if sums else (np.zeros((1, 0)), np.zeros(0, bool))

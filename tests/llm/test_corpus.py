@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from melodex.llm import bpe, chat, katz, lines, mixing, quality, search, simhash, urls, warc
+from melodex.llm import bpe, chat, katz, lines, mixing, packing, quality, search, simhash, urls, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
 LONG = " ".join(f"w{k * 7919 % 30011}" for k in range(3000))
@@ -104,6 +104,14 @@ def test_katz_adds_up_to_the_brute_force_score(spark, docs):
         assert rows[k].score == pytest.approx(want) and rows[k].held_out != train(k)
 
 
+def test_sums_pass_32_bits(spark):
+    keys = np.array([5, 1 << 40], np.uint64)
+    rows = [tuple(r.values()) for b, n in ((1, 3_000_000_000), (2, 5_000_000_000))
+            for r in packing.requests(b, 1, keys, np.array([[1, n], [n, 0]]), 1)]
+    answers = packing.sum_by_key(spark.createDataFrame(rows, packing.REQUEST)).where("block = 1").toArrow()
+    assert packing.answered(answers, 1)[0].tolist() == [[2, 8_000_000_000], [8_000_000_000, 0]]
+
+
 def test_archives_give_back_what_was_stored(spark, tmp_path):
     html = ["a" * 2000, "a" * 2000, "short", "short", None] + [f"<p>{k} {LONG[:3000]}</p>" for k in range(20)]
     pages = spark.createDataFrame([(k, f"http://x.org/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
