@@ -1,8 +1,9 @@
-"""Scores texts with a Katz backoff model of word pairs, trained on part of the corpus.
+"""Scores texts with a Katz backoff model of word sequences, trained on part of the corpus.
 
-Counts up to ``DISCOUNTED`` are discounted by Good-Turing's estimate. What a history's
-pairs give up goes to the words never seen after it, in proportion to their own
-probability; the backoff weight is worked out from whole-number sums over all words that
+A word is judged after as many words before it as the model's order allows. Counts up to
+``DISCOUNTED`` are discounted by Good-Turing's estimate. What the words seen after a
+history give up goes to those never seen after it, in proportion to their probability
+after the history without its first word, and so on down to single words; the backoff weight is worked out from whole-number sums over all words that
 did follow, so every distribution adds up to one. Counts are kept in tables partitioned
 by hash (``packing``), which no task ever holds whole; nothing is pruned.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,60 +23,89 @@ from melodex.llm.packing import REQUEST, SUM, answered, census, pack, ranges_for
 from melodex.llm.storage import written
 from melodex.llm.words import binary, hashed_words, mix
 
+#: Words in the longest sequences counted: each word is judged after up to one less.
+ORDER = 3
 #: Counts above this are taken at face value.
 DISCOUNTED = 5
 #: Tokens in a block of documents, about.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_500_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-WORD, PAIR, HISTORY = 1, 2, 3
 BLOCKS = ("block bigint, doc_ids array<bigint>, train array<boolean>, counts array<bigint>, places binary, words binary, "
-          "n_words bigint, n_pairs bigint")
+          "n_grams array<bigint>")
+#: The last six columns hold an entry for each length of history.
 PARTIAL = ("block bigint, doc_ids array<bigint>, train array<boolean>, n_tokens array<bigint>, n_known array<bigint>, "
-           "base array<double>, score array<double>, unseen array<bigint>, places binary, keys binary, seen binary, sums binary")
+           "base array<double>, score array<double>, unseen array<binary>, places array<binary>, keys array<binary>, "
+           "seen array<binary>, sums array<binary>, n_asked array<bigint>")
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
           "score double")
 
 
-def _pairs(places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a word and the one before it: sorted keys, first position of each, pair at each position; histories."""
-    end = int(np.flatnonzero(words == END)[0])
-    before = np.concatenate([[end], places[:-1]])
-    keys = mix(words[before] * np.uint64(0x2545F4914F6CDD1D) + words[places])
-    return *np.unique(keys, return_index=True, return_inverse=True), before
+class Grams(NamedTuple):
+    """The distinct word sequences of one length in a block."""
 
+    keys: np.ndarray  # their hashes, sorted
+    number: np.ndarray  # which of them ends at each position; -1 if the text starts too late for any
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _hashes(places: np.ndarray, words: np.ndarray, counts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``: the positions where a sequence ends, and its hash.
+
+    The end of a text stands before the first word of the next, and no sequence reaches back beyond it.
+    """
+    word = gram = words[places]
+    offset = np.arange(len(places)) - np.repeat(np.cumsum(counts) - counts, counts)
+    for length in range(2, order + 1):
+        gram = mix(np.roll(gram, 1) * np.uint64(0x2545F4914F6CDD1D) + word)
+        at = np.flatnonzero(offset >= length - 2)
+        yield at, gram[at]
+
+
+def _grams(places: np.ndarray, words: np.ndarray, counts: np.ndarray, order: int) -> Iterator[Grams]:
+    """The sequences of each length from 1 to ``order``."""
+    keys, number = np.unique(words, return_inverse=True)
+    yield Grams(keys, number[places])
+    for at, gram in _hashes(places, words, counts, order):
+        number = np.full(len(places), -1)
+        keys, number[at] = np.unique(gram, return_inverse=True)
+        yield Grams(keys, number)
+
+
+def _blocks(order: int):
     """Blocks of documents (doc_id, text, train): which word of a list stands at each position, an end after each text."""
-    docs: list[tuple[int | None, bool, int]] = []
-    tokens: list[np.ndarray] = []
-    size = 0
-
-    def flush() -> pa.RecordBatch:
-        words, places, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        frequent = np.argsort(-n, kind="stable")
-        rank = np.empty(len(n), np.int64)
-        rank[frequent] = np.arange(len(n))
-        words, places = words[frequent], rank[places]
-        doc_ids, train, counts = zip(*docs)
-        return pa.RecordBatch.from_pydict({
-            "block": pa.array([uuid.uuid4().int >> 65], pa.int64()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-            "train": [list(train)], "counts": pa.array([counts], pa.list_(pa.int64())), "places": pa.array([pack(places)], pa.binary()),
-            "words": pa.array([words.tobytes()], pa.binary()), "n_words": [len(words)], "n_pairs": [len(_pairs(places, words)[0])]})
-
-    for batch in batches:
-        texts = [t.lower() for t in binary(batch.column(1)).to_pylist()]
-        ids, train = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-        for first, last, w in hashed_words(texts):
-            n = np.bincount(w.text - first, minlength=last - first)
-            tokens.append(np.insert(w.hash, np.cumsum(n), END))
-            docs += zip(ids[first:last], train[first:last], (n + 1).tolist())
-            size += len(tokens[-1])
-            if size >= BLOCK_TOKENS:
-                yield flush()
-                docs, tokens, size = [], [], 0
-    if docs:
-        yield flush()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs: list[tuple[int | None, bool, int]] = []
+        tokens: list[np.ndarray] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            words, places, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            frequent = np.argsort(-n, kind="stable")
+            rank = np.empty(len(n), np.int64)
+            rank[frequent] = np.arange(len(n))
+            words, places = words[frequent], rank[places]
+            doc_ids, train, counts = zip(*docs)
+            n_grams = [len(words), *(len(np.unique(gram)) for _, gram in _hashes(places, words, np.array(counts), order))]
+            return pa.RecordBatch.from_pydict({
+                "block": pa.array([uuid.uuid4().int >> 65], pa.int64()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "train": [list(train)], "counts": pa.array([counts], pa.list_(pa.int64())), "places": pa.array([pack(places)], pa.binary()),
+                "words": pa.array([words.tobytes()], pa.binary()), "n_grams": pa.array([n_grams], pa.list_(pa.int64()))})
+
+        for batch in batches:
+            texts = [t.lower() for t in binary(batch.column(1)).to_pylist()]
+            ids, train = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            for first, last, w in hashed_words(texts):
+                n = np.bincount(w.text - first, minlength=last - first)
+                tokens.append(np.insert(w.hash, np.cumsum(n), END))
+                docs += zip(ids[first:last], train[first:last], (n + 1).tolist())
+                size += len(tokens[-1])
+                if size >= BLOCK_TOKENS:
+                    yield flush()
+                    docs, tokens, size = [], [], 0
+        if docs:
+            yield flush()
+
+    return run
 
 
 def _trained(train: pa.Scalar, counts: pa.Scalar) -> np.ndarray:
@@ -82,20 +113,17 @@ def _trained(train: pa.Scalar, counts: pa.Scalar) -> np.ndarray:
     return np.repeat(train.values.to_numpy(zero_copy_only=False), counts.values.to_numpy())
 
 
-def _count(word_ranges: int, pair_ranges: int):
-    """Asks for the corpus counts of a block's words and pairs, with the counts of its own training texts."""
+def _count(ranges: list[int]):
+    """Asks for the corpus counts of a block's sequences, with the counts of its own training texts; one of ``ranges`` a length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, train, counts, places, words in zip(*batch.columns):
                 trained, places = _trained(train, counts), unpack(places.as_py()).astype(np.int64)
                 words = np.frombuffer(words.as_buffer(), np.uint64)
-                keys, _, pair, _ = _pairs(places, words)
-                own = np.bincount(places[trained], minlength=len(words)), np.bincount(pair[trained], minlength=len(keys))
-                order = np.argsort(words)
-                for row in requests(block.as_py(), WORD, words[order], own[0][order, None], word_ranges):
-                    yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
-                for row in requests(block.as_py(), PAIR, keys, own[1][:, None], pair_ranges):
-                    yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
+                for length, (keys, number) in enumerate(_grams(places, words, counts.values.to_numpy(), len(ranges)), 1):
+                    own = np.bincount(number[trained & (number >= 0)], minlength=len(keys))
+                    for row in requests(block.as_py(), length, keys, own[:, None], ranges[length - 1]):
+                        yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
 
     return run
 
@@ -128,121 +156,150 @@ def _sum_by_count(group: np.ndarray, count: np.ndarray, groups: int) -> np.ndarr
 
 
 class Model:
-    """The constants of a trained model: discounts of words and pairs, training tokens and distinct words."""
+    """The constants of a trained model: discounts of sequences by length, training tokens and distinct words."""
 
-    def __init__(self, words: list[int], pairs: list[int]):
-        self.tokens, self.distinct = words[-1], sum(words[1:-1])
-        self.word_kept, self.pair_kept = discounts(words), discounts(pairs)
-        given_up = sum((1 - self.word_kept[r]) * r * words[r] for r in range(1, DISCOUNTED + 1))
+    def __init__(self, *censuses: list[int]):
+        words = censuses[0]
+        self.order, self.tokens, self.distinct = len(censuses), words[-1], sum(words[1:-1])
+        self.kept = [np.ones(DISCOUNTED + 2), *map(discounts, censuses)]  # by length
+        given_up = sum((1 - self.kept[1][r]) * r * words[r] for r in range(1, DISCOUNTED + 1))
         self.unknown = (1 + given_up) / (self.tokens + 1)  # of all words that training never saw
 
-    def word(self, count: np.ndarray) -> np.ndarray:
-        """Probability of words with these counts."""
-        kept = self.word_kept[np.minimum(count, DISCOUNTED + 1)]
-        return np.where(count > 0, kept * count / (self.tokens + 1), self.unknown)
+    def seen(self, length: int, count: np.ndarray, history: np.ndarray | int) -> np.ndarray:
+        """Probability of words that end a sequence seen ``count`` times, after a history seen ``history`` times."""
+        return self.kept[length][np.minimum(count, DISCOUNTED + 1)] * count / (history + 1)
 
-    def pair(self, count: np.ndarray, history: np.ndarray) -> np.ndarray:
-        """Probability of words seen ``count`` times after a word seen ``history`` times."""
-        return self.pair_kept[np.minimum(count, DISCOUNTED + 1)] * count / (history + 1)
+    def backoff(self, length: int, history: np.ndarray, shorter: np.ndarray | int, sums: np.ndarray) -> np.ndarray:
+        """Backoff weight of histories of ``length`` words, from the sums over the words that followed them.
 
-    def backoff(self, history: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Backoff weight of each history, from the sums over the words that followed it; 1 for one never seen."""
+        ``history`` counts each history, ``shorter`` the same without its first word.
+        """
         r = np.arange(1, DISCOUNTED + 1)
-        left = (1 + sums[:, :DISCOUNTED] @ ((1 - self.pair_kept[1:-1]) * r)) / (history + 1)
+        left = (1 + sums[:, :DISCOUNTED] @ ((1 - self.kept[length + 1][1:-1]) * r)) / (history + 1)
         followed = sums[:, DISCOUNTED + 1:]
-        other = (self.tokens + 1 - followed[:, -1] - followed[:, :-1] @ (self.word_kept[1:-1] * r)) / (self.tokens + 1)
-        return np.where(history > 0, left / other, 1.0)
+        other = (shorter + 1 - followed[:, -1] - followed[:, :-1] @ (self.kept[length][1:-1] * r)) / (shorter + 1)
+        return left / other
 
 
 def _score_seen(model: Model):
-    """Scores what needs no backoff weight, and sums up for each history the words that followed it."""
+    """Scores what needs no other block's sums, and sums up for each history the words that followed it."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block, doc_ids, train, counts, places, words = (blocks.column(n)[0] for n in ("block", "doc_ids", "train", "counts",
                                                                                      "places", "words"))
-        places, words = unpack(places.as_py()).astype(np.int64), np.frombuffer(words.as_buffer(), np.uint64)
-        count = np.empty(len(words), np.int64)
-        order = np.argsort(words)
-        count[order] = answered(answers, WORD)[0][0]
-        _, first, pair, before = _pairs(places, words)
-        (pair_count, *_), owned = answered(answers, PAIR)
-        pair_count = pair_count.astype(np.int64)
-        n = counts.values.to_numpy()
-        ends = np.cumsum(n)
-        total = lambda x: np.add.reduceat(x, ends - n)
-        seen = pair_count[pair] > 0
-        known = count[places]
-        with np.errstate(divide="ignore"):
-            score = np.log10(np.where(seen, model.pair(pair_count[pair], count[before]), model.word(known)))
+        places, words, n = unpack(places.as_py()).astype(np.int64), np.frombuffer(words.as_buffer(), np.uint64), counts.values.to_numpy()
+        starts = np.cumsum(n) - n
+        total = lambda x: np.add.reduceat(x, starts)
+        asked = {name: [] for name in ("unseen", "places", "keys", "seen", "sums", "n_asked")}
+        weights = np.zeros(len(places))
+        shorter = np.full(len(places), model.tokens)  # count of the history without its first word, where that history ends
+        for length, grams in enumerate(_grams(places, words, n, model.order)):  # the length of the history
+            (found, *_), owned, lone = answered(answers, length + 1)
+            count = np.append(found, 0)[grams.number]
+            if length == 0:
+                known, chance = count, np.where(count > 0, model.seen(1, count, model.tokens), model.unknown)
+            else:
+                history, times = np.roll(before.number, 1), np.roll(before_count, 1)
+                seen = count > 0
+                chance[seen] = model.seen(length + 1, count[seen], times[seen])
+                unseen = np.flatnonzero((grams.number >= 0) & ~seen & (times > 0))  # a history never seen has weight 1
+                end = np.zeros(len(grams.keys) + 1, np.int64)
+                end[grams.number] = np.arange(len(places))
+                at = end[:-1][owned]
+                # a history that no other block holds is settled here, and only if its weight is used
+                wanted = np.zeros(len(before.keys), bool)
+                wanted[history[unseen]] = True
+                wanted[history[at][~before_lone[history[at]]]] = True
+                at = at[wanted[history[at]]]
+                chosen = np.flatnonzero(wanted)
+                number = np.cumsum(wanted) - 1
+                sums = np.hstack([_sum_by_count(number[history[at]], count[at], len(chosen)),
+                                  _sum_by_count(number[history[at]], before_count[at], len(chosen))])
+                end = np.zeros(len(before.keys) + 1, np.int64)
+                end[before.number] = np.arange(len(places))
+                seen = np.stack([before_count[end[chosen]], shorter[end[chosen]]])
+                here = before_lone[chosen]
+                weight = np.zeros(len(chosen))
+                weight[here] = np.log10(model.backoff(length, *seen[:, here], sums[here]))
+                weights[unseen] += weight[number[history[unseen]]]
+                unseen = unseen[~before_lone[history[unseen]]]
+                asked["unseen"].append(pack(total(np.bincount(unseen, minlength=len(places)))))
+                asked["places"].append(pack((np.cumsum(~here) - 1)[number[history[unseen]]]))
+                asked["keys"].append(before.keys[chosen[~here]].tobytes())
+                asked["seen"].append(pack(seen[:, ~here], SUM))
+                asked["sums"].append(pack(sums[~here].T, SUM))
+                asked["n_asked"].append(int((~here).sum()))
+                shorter = before_count
+            before, before_count, before_lone = grams, count, lone
         base = np.log10((known + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
-        at = first[owned]
-        sums = np.hstack([_sum_by_count(before[at], pair_count[owned], len(words)),
-                          _sum_by_count(before[at], known[at], len(words))])
-        asks = np.zeros(len(words), bool)
-        asks[before[~seen]] = asks[before[at]] = True
-        histories = order[asks[order]]
-        number = np.zeros(len(words), np.int64)
-        number[histories] = np.arange(len(histories))
         lists = lambda x, kind: pa.array([x], pa.list_(kind))
         return pa.table({
             "block": [block.as_py()], "doc_ids": pa.array([doc_ids.as_py()], pa.list_(pa.int64())), "train": [train.as_py()],
             "n_tokens": lists(n, pa.int64()), "n_known": lists(total((known > 0).astype(np.int64)), pa.int64()),
-            "base": lists(total(base), pa.float64()), "score": lists(total(score), pa.float64()),
-            "unseen": lists(total((~seen).astype(np.int64)), pa.int64()),
-            "places": pa.array([pack(number[before[~seen]])], pa.binary()),
-            "keys": pa.array([words[histories].tobytes()], pa.binary()), "seen": pa.array([pack(count[histories], SUM)], pa.binary()),
-            "sums": pa.array([pack(sums[histories], SUM)], pa.binary())})
+            "base": lists(total(base), pa.float64()), "score": lists(total(np.log10(chance) + weights), pa.float64()),
+            **{name: lists(x, pa.int64() if name == "n_asked" else pa.binary()) for name, x in asked.items()}})
 
     return run
 
 
-def _ask_histories(ranges: int):
+def _ask_histories(ranges: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, keys, sums in zip(*batch.columns):
-                keys = np.frombuffer(keys.as_buffer(), np.uint64)
-                for row in requests(block.as_py(), HISTORY, keys, unpack(sums.as_py(), SUM).reshape(len(keys), -1), ranges):
-                    yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
+            for block, all_keys, all_sums in zip(*batch.columns):
+                for length, (keys, sums) in enumerate(zip(all_keys, all_sums), 1):
+                    keys = np.frombuffer(keys.as_buffer(), np.uint64)
+                    sums = unpack(sums.as_py(), SUM).reshape(2 * (DISCOUNTED + 1), -1).T
+                    for row in requests(block.as_py(), length, keys, sums, ranges[length - 1]):
+                        yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
 
     return run
 
 
 def _add_backoff(model: Model):
-    """Adds the backoff weights of the pairs that training never saw: one row for each document."""
+    """Adds the backoff weights that other blocks' sums were needed for: one row for each document."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         column = {name: blocks.column(name)[0] for name in blocks.column_names}
-        values = {name: column[name].values for name in ("doc_ids", "train", "n_tokens", "n_known", "base", "score", "unseen")}
-        sums = answered(answers, HISTORY)[0].T.astype(np.int64)
-        weight = np.log10(model.backoff(unpack(column["seen"].as_py(), SUM).astype(np.int64), sums)) if len(sums) else np.zeros(1)
-        ends = np.cumsum(values["unseen"].to_numpy())
-        so_far = np.concatenate([[0.0], np.cumsum(weight[unpack(column["places"].as_py())])])
-        added = so_far[ends] - so_far[ends - values["unseen"].to_numpy()]
+        values = {name: column[name].values for name in ("doc_ids", "train", "n_tokens", "n_known", "base", "score")}
+        score = values["score"].to_numpy().copy()
+        for length, (unseen, places, seen) in enumerate(zip(column["unseen"], column["places"], column["seen"]), 1):
+            sums, *_ = answered(answers, length)
+            if sums.shape[1]:
+                weight = np.log10(model.backoff(length, *unpack(seen.as_py(), SUM).astype(np.int64).reshape(2, -1), sums.T))
+                unseen = unpack(unseen.as_py()).astype(np.int64)
+                ends = np.cumsum(unseen)
+                so_far = np.concatenate([[0.0], np.cumsum(weight[unpack(places.as_py())])])
+                score += so_far[ends] - so_far[ends - unseen]
         return pa.table({"doc_id": values["doc_ids"], "held_out": pa.array(~values["train"].to_numpy(zero_copy_only=False)),
                          "n_tokens": values["n_tokens"], "n_known": values["n_known"],
-                         "train_tokens": pa.array(np.full(len(ends), model.tokens)), "base_score": values["base"],
-                         "score": pa.array(values["score"].to_numpy() + added)})
+                         "train_tokens": pa.array(np.full(len(score), model.tokens)), "base_score": values["base"],
+                         "score": pa.array(score)})
 
     return run
 
 
-def score_texts(docs: DataFrame, train: Column) -> DataFrame:
+def _totals(table: DataFrame, column: str, n: int) -> list[int | None]:
+    """The sums of the first ``n`` entries of an array column."""
+    return list(table.agg(F.count("*"), *(F.sum(F.col(column)[k]) for k in range(n))).first())[1:]
+
+
+def score_texts(docs: DataFrame, train: Column, order: int = ORDER) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its log10 probability by a model of the texts that ``train`` picks.
 
-    A-Z count as lower case. A text is its words and an end; a null or empty one only the
-    end. ``base_score`` is that of single words with half a count added to each,
-    ``n_known`` the number of tokens that training saw. Without training texts every
-    token is equally unknown.
+    The model counts sequences of up to ``order`` words. A-Z count as lower case. A text
+    is its words and an end; a null or empty one only the end. ``base_score`` is that of
+    single words with half a count added to each, ``n_known`` the number of tokens that
+    training saw. Without training texts every token is equally unknown.
     """
     blocks = written(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-                     .mapInArrow(_blocks, BLOCKS), "blocks")
-    words, pairs = blocks.agg(F.sum("n_words"), F.sum("n_pairs")).first()
+                     .mapInArrow(_blocks(order), BLOCKS), "blocks")
     asked = (blocks.select("block", "train", "counts", "places", "words")
-             .mapInArrow(_count(ranges_for(words), ranges_for(pairs)), REQUEST))
+             .mapInArrow(_count([ranges_for(n) for n in _totals(blocks, "n_grams", order)]), REQUEST))
     counts = written(sum_by_key(asked), "counts")
-    model = Model(census(counts, WORD), census(counts, PAIR))
-    partial = written(blocks.drop("n_words", "n_pairs").groupBy("block").cogroup(counts.drop("census").groupBy("block"))
+    model = Model(*(census(counts, length) for length in range(1, order + 1)))
+    partial = written(blocks.drop("n_grams").groupBy("block").cogroup(counts.drop("census").groupBy("block"))
                       .applyInArrow(_score_seen(model), PARTIAL), "partial")
-    asked = partial.select("block", "keys", "sums").mapInArrow(_ask_histories(4 * ranges_for(words)), REQUEST)
-    return (partial.drop("keys", "sums").groupBy("block").cogroup(sum_by_key(asked).drop("census").groupBy("block"))
+    asked = (partial.select("block", "keys", "sums")
+             .mapInArrow(_ask_histories([4 * ranges_for(n) for n in _totals(partial, "n_asked", order - 1)]), REQUEST))
+    return (partial.drop("keys", "sums", "n_asked").groupBy("block").cogroup(sum_by_key(asked).drop("census").groupBy("block"))
             .applyInArrow(_add_backoff(model), SCORES))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Keys that one task sums at a time, about.
 RANGE_KEYS = 1_000_000
 REQUEST = "block bigint, kind int, hash_range int, keys binary, sums binary"
-ANSWER = "block bigint, kind int, hash_range int, n bigint, sums binary, owned binary, census array<bigint>"
+ANSWER = "block bigint, kind int, hash_range int, n bigint, sums binary, owned binary, lone binary, census array<bigint>"
 #: Totals up to this are counted in the census.
 CENSUS = 6
 #: Sums over a corpus pass 32 bits; their high bytes are mostly zero and compress to almost nothing.
@@ -57,6 +57,10 @@ def requests(block: int, kind: int, keys: np.ndarray, sums: np.ndarray, ranges:
                "keys": pack(np.diff(keys[part], prepend=np.uint64(0)), "<u8"), "sums": pack(sums[part].T, SUM)}
 
 
+def _bits(x: np.ndarray) -> bytes:
+    return zstandard.compress(np.packbits(x).tobytes())
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     keys = [np.cumsum(unpack(x.as_py(), "<u8"), dtype=np.uint64) for x in table.column("keys")]
     sums = [unpack(x.as_py(), SUM).reshape(-1, len(k)) for x, k in zip(table.column("sums"), keys)]
@@ -70,11 +74,13 @@ def _add_up(table: pa.Table) -> pa.Table:
     back[order] = np.cumsum(new) - 1
     owned = np.zeros(len(order), np.uint8)
     owned[order[first]] = sums[0][order[first]] > 0
+    lone = (np.diff(first, append=len(order)) == 1)[back]
     census = np.append(np.bincount(np.minimum(totals[0], CENSUS + 1), minlength=CENSUS + 2), totals[0].sum())
     answers = np.split(totals[:, back], ends, axis=1)
     return pa.table({"block": table.column("block"), "kind": table.column("kind"), "hash_range": table.column("hash_range"),
                      "n": [x.shape[1] for x in answers], "sums": pa.array([pack(x, SUM) for x in answers], pa.binary()),
-                     "owned": pa.array([zstandard.compress(np.packbits(x).tobytes()) for x in np.split(owned, ends)], pa.binary()),
+                     "owned": pa.array([_bits(x) for x in np.split(owned, ends)], pa.binary()),
+                     "lone": pa.array([_bits(x) for x in np.split(lone, ends)], pa.binary()),
                      "census": pa.array([census] + [None] * (len(answers) - 1), pa.list_(pa.int64()))})
 
 
@@ -82,7 +88,7 @@ def sum_by_key(asked: DataFrame) -> DataFrame:
     """Answers every request with the sums of all blocks for its keys.
 
     ``owned`` marks, for each key that some block holds (a first sum above zero), one
-    such block. ``census`` counts the distinct keys by first sum: 0 to ``CENSUS``, above,
+    such block; ``lone`` marks keys that no other block asked for. ``census`` counts the distinct keys by first sum: 0 to ``CENSUS``, above,
     and the total of the first sums; it stands on one answer of each range.
     """
     return asked.groupBy("kind", "hash_range").applyInArrow(_add_up, ANSWER)
@@ -94,12 +100,13 @@ def census(answers: DataFrame, kind: int) -> list[int]:
     return list(answers.where(F.col("kind") == kind).agg(*parts).first())
 
 
-def answered(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's answers of a kind in the order of its keys: the sums, and which keys it owns."""
+def answered(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's answers of a kind in the order of its keys: the sums, which keys it owns, and which it alone asked for."""
     mine = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("hash_range")
-    sums, owned = [], []
-    for total, mark, n in zip(mine.column("sums"), mine.column("owned"), mine.column("n")):
-        n = n.as_py()
-        sums.append(unpack(total.as_py(), SUM).reshape(-1, n))
-        owned.append(np.unpackbits(np.frombuffer(zstandard.decompress(mark.as_py()), np.uint8), count=n))
-    return (np.concatenate(sums, axis=1), np.concatenate(owned).astype(bool)) if sums else (np.zeros((1, 0)), np.zeros(0, bool))
+    sizes = mine.column("n").to_pylist()
+    if not sizes:
+        return np.zeros((1, 0), np.int64), np.zeros(0, bool), np.zeros(0, bool)
+    marks = (np.concatenate([np.unpackbits(np.frombuffer(zstandard.decompress(x.as_py()), np.uint8), count=n).astype(bool)
+                             for x, n in zip(mine.column(name), sizes)]) for name in ("owned", "lone"))
+    return np.concatenate([unpack(x.as_py(), SUM).reshape(-1, n) for x, n in zip(mine.column("sums"), sizes)],
+                          axis=1).astype(np.int64), *marks

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -82,28 +83,44 @@ def test_url_verdicts(spark):
     assert got[5][3] == "block" and got[6][3] == "allow"
 
 
-def test_katz_adds_up_to_the_brute_force_score(spark, docs):
+@pytest.mark.parametrize("block", [10**6, 1])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_katz_adds_up_to_the_brute_force_score(spark, docs, monkeypatch, order, block):
+    monkeypatch.setattr(katz, "BLOCK_TOKENS", block)
     train = lambda k: k % 3 != 0
-    rows = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
-    tokens = {k: re.findall(WORD, (t or "").lower()) + [None] for k, t in enumerate(TEXTS)}
-    c, pairs = Counter(), Counter()
-    for k in filter(train, tokens):
-        c.update(tokens[k])
-        pairs.update(zip([None] + tokens[k][:-1], tokens[k]))
-    census = lambda x: [0] + [sum(v == r for v in x.values()) for r in range(1, 8)]
-    d1, d2, total = katz.discounts(census(c)), katz.discounts(census(pairs)), sum(c.values())
-    unknown = 1 - sum(d1[min(n, 6)] * n / (total + 1) for n in c.values())
-    one = lambda w: d1[min(c[w], 6)] * c[w] / (total + 1) if c[w] else unknown
+    rows = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()}
+    tokens = {k: [None] + re.findall(WORD, (t or "").lower()) + [None] for k, t in enumerate(TEXTS)}
+    c = [Counter() for _ in range(order + 1)]  # by length
+    for ws in (tokens[k] for k in tokens if train(k)):
+        for n in range(1, order + 1):
+            c[n].update(tuple(ws[i - n + 1:i + 1]) for i in range(max(1, n - 1), len(ws)))
+    kept = [None, *(katz.discounts([0] + [sum(v == r for v in x.values()) for r in range(1, 8)]) for x in c[1:])]
+    total = sum(c[1].values())
     after = defaultdict(list)
-    for h, w in pairs:
-        after[h].append(w)
-    two = lambda h, w: d2[min(pairs[h, w], 6)] * pairs[h, w] / (c[h] + 1)
-    weight = {h: (1 - sum(two(h, w) for w in ws)) / (1 - sum(map(one, ws))) for h, ws in after.items()}
+    for gram in (g for x in c[2:] for g in x):
+        after[gram[:-1]].append(gram[-1])
+    seen = lambda g: kept[len(g)][min(c[len(g)][g], 6)] * c[len(g)][g] / ((c[len(g) - 1][g[:-1]] if g[1:] else total) + 1)
+    unknown = 1 - sum(map(seen, c[1]))
+
+    @cache
+    def weight(h):
+        return (1 - sum(seen((*h, w)) for w in after[h])) / (1 - sum(chance((*h[1:], w)) for w in after[h])) if h in after else 1
+
+    def chance(g):
+        return seen(g) if c[len(g)][g] else weight(g[:-1]) * chance(g[1:]) if g[1:] else unknown
+
     for k, ws in tokens.items():
-        want = sum(log10(two(h, w) if pairs[h, w] else weight.get(h, 1) * one(w)) for h, w in zip([None] + ws[:-1], ws))
+        want = sum(log10(chance(tuple(ws[max(0, i - order + 1):i + 1]))) for i in range(1, len(ws)))
         assert rows[k].score == pytest.approx(want) and rows[k].held_out != train(k)
 
 
+def test_scores_depend_on_more_than_the_word_before(spark):
+    texts = ["a b c", "d b e"] * 9 + ["a b c", "a b e"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") < 18).collect()}
+    assert rows[18] > rows[19] + 0.5
+
+
 def test_sums_pass_32_bits(spark):
     keys = np.array([5, 1 << 40], np.uint64)
     rows = [tuple(r.values()) for b, n in ((1, 3_000_000_000), (2, 5_000_000_000))
