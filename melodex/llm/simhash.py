@@ -13,7 +13,7 @@ from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -133,9 +133,17 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id stays."""
-    first = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id stays.
+
+    Rows that repeat a doc_id are one document, of which the smallest text stays. Rows
+    without a doc_id are told apart by their texts and come after all others of their group.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    first = (near_duplicates(named.select(F.col("document").alias("doc_id"), "text"))
+             .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("document")).distinct())
+    nth = F.row_number().over(Window.partitionBy("document").orderBy("text"))
+    return named.join(first, "document", "left_semi").withColumn("nth", nth).where("nth = 1").select(docs.columns)
 
 
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:

@@ -152,6 +152,13 @@ def test_simhash_components(docs):
     assert {k: r.component_id for k, r in rows.items()} == group and group[2] == 0 and group[7] == 6
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    rows = [(1, "one two three four"), (1, "one two three four"), (2, "one two three four"), (3, "five six seven"),
+            (None, "one two three four"), (None, "eight nine ten"), (None, "eight nine ten"), (None, "quite another text")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({rows[0], rows[3], rows[5], rows[7]})
+
+
 def test_bpe_equals_the_tokenizer_library(spark, docs):
     ranks = bpe.read_ranks(bpe.rank_file())
     library = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
