@@ -8,6 +8,8 @@ children of that level differ in the data.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,16 @@ class Rule(NamedTuple):
 #: Rules of ``url_verdicts``.
 RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
          Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
-#: Public suffixes of more than one label that this filter tells apart; any other suffix is the last label.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in", "com.cn")
+#: Common public suffixes of two labels, for callers that don't pass the whole list.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "ar": "com edu gob net org", "au": "com edu gov net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or", "il": "ac co gov org", "in": "ac co gov net org", "jp": "ac co go ne or",
+    "kr": "ac co go or", "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co govt net org",
+    "pl": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go or", "tr": "com edu gov net org",
+    "tw": "com edu gov net org", "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc sch",
+    "za": "ac co gov net org"}.items() for kind in kinds.split())
+#: Added to the size of a suffix that an exception sets, so that it exceeds all others.
+EXCEPTION = 1000
 #: A host is blocked once its share of bad pages exceeds this even at the lower end of the posterior.
 MAX_BAD = 0.5
 #: Standard deviations between the posterior mean and its lower bound.
@@ -57,14 +67,36 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def with_levels(df: DataFrame) -> DataFrame:
-    """Adds ``domain`` (the label before the suffix, and the suffix) and ``suffix`` to a table of hosts."""
+def suffix_sizes(suffixes: Iterable[str]) -> dict[int, dict[str, int]]:
+    """How many labels the suffix has where a host ends in a name, for all names of one label, two and so on."""
+    sizes: dict[int, dict[str, int]] = defaultdict(dict)
+    for rule in map(str.strip, suffixes):
+        if rule and not rule.startswith("//"):
+            name = rule.removeprefix("!").removeprefix("*.").lower()
+            n = rule.count(".") + 1 if rule[0] != "!" else rule.count(".") + EXCEPTION
+            same = sizes[name.count(".") + 1]
+            same[name] = max(n, same.get(name, 0))
+    return sizes
+
+
+def with_levels(df: DataFrame, suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
+    """Adds ``domain`` (the label before the suffix, and the suffix) and ``suffix`` to a table of hosts.
+
+    ``suffixes`` are lines as in the Public Suffix List, with its wildcards, exceptions
+    and comments. The longest that fits counts; without any, the last label.
+    """
     labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, -2, 2), ".")
-    long = (F.size(labels) >= 2) & two.isin(*LONG_SUFFIXES)
-    n = F.when(long, 2).otherwise(1)
     last = lambda k: F.array_join(F.reverse(F.slice(F.reverse(labels), 1, k)), ".")
-    return df.withColumn("suffix", last(n)).withColumn("domain", last(n + 1))
+    columns, n = df.columns, [F.lit(1), F.lit(1)]
+    for k, sizes in suffix_sizes(suffixes).items():
+        lines = F.explode(F.split(F.lit("\n".join(f"{name} {size}" for name, size in sizes.items())), "\n"))
+        table = df.sparkSession.range(1).select(lines.alias("line")).select(
+            F.split_part("line", F.lit(" "), F.lit(1)).alias(f"name_{k}"),
+            F.split_part("line", F.lit(" "), F.lit(2)).cast("int").alias(f"size_{k}"))
+        df = df.join(F.broadcast(table), last(F.lit(k)) == F.col(f"name_{k}"), "left")
+        n.append(F.col(f"size_{k}"))
+    n = F.greatest(*n) % EXCEPTION
+    return df.select(*columns, last(n).alias("suffix"), last(n + 1).alias("domain"))
 
 
 def prior_strength(groups: DataFrame) -> float:
@@ -86,7 +118,7 @@ def prior_strength(groups: DataFrame) -> float:
     return min(max((1 - correlation) / correlation, STRENGTH[0]), STRENGTH[1]) if correlation > 0 else STRENGTH[1]
 
 
-def reputation(outcomes: DataFrame) -> dict[str, DataFrame | float]:
+def reputation(outcomes: DataFrame, suffixes: Iterable[str] = SUFFIXES) -> dict[str, DataFrame | float]:
     """Posterior of the share of bad pages for every suffix, domain and host of ``outcomes`` (host, bad).
 
     Also the mean over ``all`` pages and the strength of each level's prior. Each table has one row per group: its name, ``mean`` and ``weight`` (pages, prior
@@ -94,7 +126,7 @@ def reputation(outcomes: DataFrame) -> dict[str, DataFrame | float]:
     row per host before anything else.
     """
     hosts = written(with_levels(outcomes.where(F.col("bad").isNotNull()).groupBy("host")
-                                .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))), "hosts")
+                                .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")), suffixes), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     start = ((total.bad or 0) + 0.5) / ((total.n or 0) + 1)  # the mean over all pages
     found: dict[str, DataFrame | float] = {"all": start}
@@ -112,17 +144,19 @@ def reputation(outcomes: DataFrame) -> dict[str, DataFrame | float]:
     return found
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES,
+               suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): host, path, the rule that fits and the verdict.
 
     Without a rule, the verdict is ``block`` if the lower posterior bound of the host's
     share of bad pages exceeds ``MAX_BAD``; a host without labelled pages takes its
     domain's mean, else its suffix's, else that of all pages, at the weight of a prior.
     A null or malformed URL has an empty host and path, which is judged like any host.
+    ``suffixes`` are the lines of the Public Suffix List, which tell registered domains apart.
     """
     seen = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    found = reputation(outcomes)
-    hosts = with_levels(seen.select("host").distinct())
+    found = reputation(outcomes, suffixes)
+    hosts = with_levels(seen.select("host").distinct(), suffixes)
     for level in LEVELS:
         hosts = hosts.join(found[level].select(level, F.struct("mean", "weight").alias(f"of_{level}")), level, "left")
     mean = F.coalesce("of_host.mean", "of_domain.mean", "of_suffix.mean", F.lit(found["all"]))

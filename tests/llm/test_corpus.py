@@ -83,6 +83,16 @@ def test_url_verdicts(spark):
     assert got[5][3] == "block" and got[6][3] == "allow"
 
 
+def test_registered_domains_follow_the_suffix_list(spark):
+    domains = lambda hosts, *suffixes: [r.domain for r in urls.with_levels(
+        spark.createDataFrame([(h,) for h in hosts], "host string").coalesce(1), *suffixes).collect()]
+    assert domains(["a.shop.com.mx", "b.co.za", "x.tax.gov.uk", "a.b.org", "uk", ""]) == [
+        "shop.com.mx", "b.co.za", "tax.gov.uk", "b.org", "uk", ""]
+    rules = ["// a comment", "", "ck", "*.ck", "!www.ck", "city.kobe.jp", "jp"]
+    assert domains(["a.b.c.ck", "a.www.ck", "x.y.city.kobe.jp", "a.b.jp", "a.b.com.mx"], rules) == [
+        "b.c.ck", "www.ck", "y.city.kobe.jp", "b.jp", "com.mx"]
+
+
 @pytest.mark.parametrize("block", [10**6, 1])
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_katz_adds_up_to_the_brute_force_score(spark, docs, monkeypatch, order, block):
