@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -14,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from melodex.llm import bpe, chat, katz, lines, mixing, packing, quality, search, simhash, urls, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -178,6 +180,14 @@ def test_bpe_equals_the_tokenizer_library(spark, docs):
     assert bpe.encode(empty(spark), ranks).count() == 0
 
 
+def test_encoded_texts_carry_the_digest_of_their_decoded_bytes(spark, docs, monkeypatch, tmp_path):
+    ranks = tmp_path / "byte_bpe_50k.tiktoken"
+    ranks.write_bytes(b"".join(base64.b64encode(bytes([k])) + b" %d\n" % k for k in range(256)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode_texts(spark, docs, "").collect()}
+    assert got == {k: hashlib.sha256((t or "").encode()).hexdigest() for k, t in enumerate(TEXTS)}
+
+
 def test_chat_masks_cover_the_speakers_own_turns(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 3, None, None)]
     rows = {r.speaker: r for r in chat.rotate(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).collect()}
