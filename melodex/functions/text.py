@@ -72,3 +72,12 @@ def iso8601_seconds(c: Column) -> Column:
 
     total = part(1) * 604800 + part(2) * 86400 + part(3) * 3600 + part(4) * 60 + part(5)
     return F.when(c.rlike(_ISO_DURATION), total)
+
+
+def words(c: Column) -> Column:
+    """The runs of letters and numbers of lower-cased text, whatever separates them.
+
+    The dotted capital I gives a plain i, and a final sigma is the same letter as any other.
+    """
+    lowered = F.translate(F.lower(F.translate(c, "İ", "i")), "ς", "σ")
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))

@@ -1,9 +1,10 @@
 """Runnable jobs: one function per query, each taking ``(spark, root)``.
 
 ``root`` is the folder holding the stored snapshots (``album_hits.parquet``,
-``catalog_tracks.parquet``, ... and ``landed_responses.parquet``).  Each job
-reads what it needs, builds its plan from the operators of this package and
-returns the result as a lazy DataFrame.  Run date and run timestamp default
+``catalog_tracks.parquet``, ... and ``landed_responses.parquet``).  Derived tables
+are stored under the session's shared work folder, one store for each ``root``:
+a job that returns one writes it if its inputs changed since it was last written,
+and the jobs that build on it read the stored rows.  Run date and run timestamp default
 to ``constants.DEFAULT_AS_OF`` and ``constants.DEFAULT_RUN_TS``.
 """
 
@@ -12,17 +13,20 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from melodex import schemas
-from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
+from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, LANDED_TABLE, SOURCE_TABLES
 from melodex.operators import components, enrich, merge, payloads
-from melodex.plans import approx, bronze, forecast, gold, history, pipeline, reports, silver, timelines
+from melodex.plans import approx, bronze, checks, dashboard, forecast, history, mentions, pipeline, reports, silver, timelines
+from melodex.plans.models import MODEL_TABLES, MODELS, parsed
 from melodex.session import work_root
 from melodex.sources import landed as _landed
 from melodex.sources import warehouse
+from melodex.sources.layers import Layers, Run, Source, digest, files_state
 from melodex.sources.store import SnapshotStore
-from melodex.sources.tables import read_sources, read_table, table_path
+from melodex.sources.tables import is_missing, read_sources, read_table, table_path
 from melodex.streaming import upserts
 
 
@@ -32,13 +36,37 @@ def sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_sources(spark, root, SOURCE_TABLES)
 
 
+def _source_state(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> str:
+    try:
+        return files_state(spark, table_path(root, name))
+    except AnalysisException as err:
+        if missing_ok and is_missing(err):
+            return "missing"
+        raise
+
+
+def _folder(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of ``job`` for the tables under ``root``: the same for every run."""
+    return f"{work_root(spark)}/{job}/{root.rstrip('/').rsplit('/', 1)[-1]}-{digest(root.rstrip('/'))[:8]}"
+
+
+def layers(spark: SparkSession, root: str, run: Run = Run()) -> Layers:
+    """The derived tables over the stored tables under ``root``."""
+    tables = {}
+    for name in (*SOURCE_TABLES, LANDED_TABLE, "video_counters"):
+        for key, missing_ok in ((name, False), (f"{name}_or_empty", True)):
+            tables[key] = Source(lambda n=name, ok=missing_ok: read_table(spark, root, n, ok),
+                                 lambda n=name, ok=missing_ok: _source_state(spark, root, n, ok))
+    return Layers(SnapshotStore(spark, _folder(spark, root, "layers")), MODELS | dashboard.DASHBOARD_MODELS, tables, run)
+
+
 def accepted(spark: SparkSession, root: str) -> DataFrame:
     """Accepted, non-retry landed responses with their parsed payload."""
-    return _landed.accepted_responses(_landed.validate_responses(read_table(spark, root, "landed_responses")))
+    return parsed(layers(spark, root).table("accepted_responses"))
 
 
 def bronze_tables(src: dict[str, DataFrame], run_ts: _dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    """The six bronze models over the stored snapshots (videos cleaned, hits merged first)."""
+    """The six bronze models over given snapshots (videos cleaned, hits merged first), without storing them."""
     return {
         "catalog_tracks_bronze": bronze.catalog_tracks_bronze(src["catalog_tracks"], run_ts),
         "catalog_albums_bronze": bronze.catalog_albums_bronze(src["album_hits"], run_ts),
@@ -49,62 +77,45 @@ def bronze_tables(src: dict[str, DataFrame], run_ts: _dt.datetime = DEFAULT_RUN_
     }
 
 
-def _bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    work_root(spark)  # the silver plans checkpoint into the session's shared folder
-    return bronze_tables(sources(spark, root))
-
-
-def _silver(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_from_bronze(_bronze(spark, root), as_of)
-
-
-def _unified(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    b = _bronze(spark, root)
-    return silver.unified_tracks(b["catalog_tracks_bronze"], b["chart_tracks_bronze"], b["genre_tracks_bronze"],
-                                 b["catalog_albums_bronze"], b["videos_bronze"], b["video_hits_bronze"], as_of)
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    return layers(spark, root).table("trend_silver")
 
 
 # -- bronze -------------------------------------------------------------------------
 
 def catalog_tracks_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["catalog_tracks_bronze"]
+    return layers(spark, root).table("catalog_tracks_bronze")
 
 
 def catalog_albums_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["catalog_albums_bronze"]
+    return layers(spark, root).table("catalog_albums_bronze")
 
 
 def chart_tracks_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["chart_tracks_bronze"]
+    return layers(spark, root).table("chart_tracks_bronze")
 
 
 def genre_tracks_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["genre_tracks_bronze"]
+    return layers(spark, root).table("genre_tracks_bronze")
 
 
 def videos_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["videos_bronze"]
+    return layers(spark, root).table("videos_bronze")
 
 
 def video_hits_bronze(spark: SparkSession, root: str) -> DataFrame:
-    return _bronze(spark, root)["video_hits_bronze"]
+    return layers(spark, root).table("video_hits_bronze")
 
 
 def bronze_rejects(spark: SparkSession, root: str) -> DataFrame:
-    src = sources(spark, root)
-    return bronze.bronze_rejects({
-        "catalog_tracks_bronze": src["catalog_tracks"],
-        "catalog_albums_bronze": src["album_hits"],
-        "genre_tracks_bronze": src["genre_chart_entries"],
-        "videos_bronze": enrich.video_text_clean(src["video_details"]),
-        "video_hits_bronze": merge.earliest_term_per_video(src["video_hits"]),
-    })
+    """What the quarantine table holds of each rejected row but the row itself."""
+    return layers(spark, root).table("bronze_quarantine").select("model", "row_key", "reason")
 
 
 # -- enrichment -----------------------------------------------------------------------
 
 def video_text_clean(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.video_text_clean(read_table(spark, root, "video_details"))
+    return layers(spark, root).table("video_text_clean")
 
 
 def video_engagement_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -114,19 +125,20 @@ def video_engagement_rate(spark: SparkSession, root: str) -> DataFrame:
 # -- silver and gold ------------------------------------------------------------------
 
 def cross_source_track_match(spark: SparkSession, root: str) -> DataFrame:
-    b = _bronze(spark, root)
-    return silver.cross_source_track_match(b["catalog_tracks_bronze"], b["chart_tracks_bronze"],
-                                           b["genre_tracks_bronze"])
+    stored = layers(spark, root)
+    return silver.cross_source_track_match(stored.table("catalog_tracks_bronze"), stored.table("chart_tracks_bronze"),
+                                           stored.table("genre_tracks_bronze"))
 
 
 def track_video_match(spark: SparkSession, root: str) -> DataFrame:
-    b = _bronze(spark, root)
-    return silver.track_video_match(b["catalog_tracks_bronze"], b["chart_tracks_bronze"], b["genre_tracks_bronze"],
-                                    b["catalog_albums_bronze"], b["videos_bronze"])
+    stored = layers(spark, root)
+    return silver.track_video_match(stored.table("matched_catalog"), stored.table("videos_bronze"))
 
 
 def unified_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return _unified(spark, root)
+    stored = layers(spark, root)
+    return silver.unified_tracks(stored.table("matched_catalog"), stored.table("videos_bronze"),
+                                 stored.table("video_hits_bronze"))
 
 
 def trend_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -134,11 +146,11 @@ def trend_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_performance(spark: SparkSession, root: str) -> DataFrame:
-    return gold.artist_performance(_silver(spark, root))
+    return layers(spark, root).table("artist_performance")
 
 
 def genre_trends(spark: SparkSession, root: str) -> DataFrame:
-    return gold.genre_trends(_silver(spark, root))
+    return layers(spark, root).table("genre_trends")
 
 
 # -- reports ----------------------------------------------------------------------------
@@ -148,45 +160,45 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingested_at_format(spark: SparkSession, root: str) -> DataFrame:
-    return reports.ingested_at_format(_bronze(spark, root)["videos_bronze"]).select(
+    return reports.ingested_at_format(layers(spark, root).table("videos_bronze")).select(
         "video_id", "ingested_at", "ingested_at_formatted")
 
 
 def top_video_genres(spark: SparkSession, root: str) -> DataFrame:
-    b = _bronze(spark, root)
-    return reports.top_video_genres(b["videos_bronze"], b["video_hits_bronze"])
+    stored = layers(spark, root)
+    return reports.top_video_genres(stored.table("videos_bronze"), stored.table("video_hits_bronze"))
 
 
 def top_channels(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_channels(_bronze(spark, root)["videos_bronze"])
+    return reports.top_channels(layers(spark, root).table("videos_bronze"))
 
 
 def engagement_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.engagement_totals(_bronze(spark, root)["videos_bronze"])
+    return reports.engagement_totals(layers(spark, root).table("videos_bronze"))
 
 
 def videos_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.videos_per_year(_bronze(spark, root)["videos_bronze"])
+    return reports.videos_per_year(layers(spark, root).table("videos_bronze"))
 
 
 def top_track_artists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_track_artists(_bronze(spark, root)["catalog_tracks_bronze"])
+    return reports.top_track_artists(layers(spark, root).table("catalog_tracks_bronze"))
 
 
 def track_duration_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.track_duration_histogram(_bronze(spark, root)["catalog_tracks_bronze"])
+    return reports.track_duration_histogram(layers(spark, root).table("catalog_tracks_bronze"))
 
 
 def tracks_per_release_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.tracks_per_release_year(_bronze(spark, root)["catalog_tracks_bronze"])
+    return reports.tracks_per_release_year(layers(spark, root).table("catalog_tracks_bronze"))
 
 
 def top_searched_artists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_searched_artists(_bronze(spark, root)["catalog_albums_bronze"])
+    return reports.top_searched_artists(layers(spark, root).table("catalog_albums_bronze"))
 
 
 def album_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return reports.album_size_histogram(_bronze(spark, root)["catalog_albums_bronze"])
+    return reports.album_size_histogram(layers(spark, root).table("catalog_albums_bronze"))
 
 
 def genre_options(spark: SparkSession, root: str) -> DataFrame:
@@ -218,42 +230,52 @@ def duration_vs_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_artists_by_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_artists_by_trend(gold.artist_performance(_silver(spark, root)))
+    return reports.top_artists_by_trend(artist_performance(spark, root))
 
 
 def track_count_vs_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.track_count_vs_engagement(gold.artist_performance(_silver(spark, root)))
+    return reports.track_count_vs_engagement(artist_performance(spark, root))
 
 
 def genre_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genre_scorecard(gold.genre_trends(_silver(spark, root)))
+    return reports.genre_scorecard(genre_trends(spark, root))
 
 
 def genre_engagement_vs_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genre_engagement_vs_trend(gold.genre_trends(_silver(spark, root)))
+    return reports.genre_engagement_vs_trend(genre_trends(spark, root))
 
 
 def music_data_endpoint(spark: SparkSession, root: str) -> DataFrame:
     return reports.music_data(_silver(spark, root))
 
 
+def song_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog song's videos, lyric videos and label uploads included."""
+    return mentions.song_reach(read_table(spark, root, "catalog_tracks"), read_table(spark, root, "video_details"))
+
+
+def marketing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's songs and videos across the three services."""
+    return mentions.marketing_audit(*[read_table(spark, root, t) for t in ("catalog_tracks", "chart_entries", "video_details")])
+
+
 # -- landing zone and flattening -------------------------------------------------------
 
 def landed_response_validation(spark: SparkSession, root: str) -> DataFrame:
+    layers(spark, root).table("quarantined_responses")
     return _landed.landed_response_validation(read_table(spark, root, "landed_responses"))
 
 
 def album_search_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.album_search_flatten(accepted(spark, root))
+    return layers(spark, root).table("album_search_flatten")
 
 
 def album_track_flatten(spark: SparkSession, root: str) -> DataFrame:
-    acc = accepted(spark, root)
-    return payloads.album_track_flatten(acc, payloads.album_search_flatten(acc))
+    return layers(spark, root).table("album_track_flatten")
 
 
 def chart_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.chart_flatten(accepted(spark, root))
+    return layers(spark, root).table("chart_flatten")
 
 
 def chart_movement(spark: SparkSession, root: str) -> DataFrame:
@@ -263,75 +285,65 @@ def chart_movement(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Views, likes and comments that each genre's videos gain per day."""
-    hits = bronze.video_hits_bronze(merge.earliest_term_per_video(read_table(spark, root, "video_hits")))
-    return timelines.engagement_timeline(read_table(spark, root, "video_counters"), hits)
+    return timelines.engagement_timeline(read_table(spark, root, "video_counters"), video_hits_bronze(spark, root))
 
 
 def genre_chart_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.genre_chart_flatten(accepted(spark, root))
+    return layers(spark, root).table("genre_chart_flatten")
 
 
 def chart_album_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.chart_album_flatten(accepted(spark, root))
+    return layers(spark, root).table("chart_album_flatten")
 
 
 def video_search_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.video_search_flatten(accepted(spark, root))
+    return layers(spark, root).table("video_search_flatten")
 
 
 def video_details_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.video_details_flatten(accepted(spark, root))
+    return layers(spark, root).table("video_details_flatten")
 
 
 # -- keyed merges -------------------------------------------------------------------------
 
 def video_search_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_video_hits(read_table(spark, root, "video_hits", missing_ok=True),
-                                  payloads.video_search_flatten(accepted(spark, root)))
+    return layers(spark, root).table("video_search_ingest")
 
 
 def missing_video_worklist(spark: SparkSession, root: str) -> DataFrame:
-    return merge.missing_video_ids(video_search_ingest(spark, root), read_table(spark, root, "video_details"))
+    return layers(spark, root).table("missing_video_worklist")
 
 
 def video_details_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_videos(read_table(spark, root, "video_details", missing_ok=True),
-                               payloads.video_details_flatten(accepted(spark, root)))
+    return layers(spark, root).table("video_details_ingest")
 
 
 def video_search_merge(spark: SparkSession, root: str) -> DataFrame:
-    return merge.earliest_term_per_video(read_table(spark, root, "video_hits"))
+    return layers(spark, root).table("video_search_merge")
 
 
 def catalog_album_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.insert_albums(read_table(spark, root, "album_hits", missing_ok=True),
-                               payloads.album_search_flatten(accepted(spark, root)))
+    return layers(spark, root).table("catalog_album_ingest")
 
 
 def catalog_track_ingest(spark: SparkSession, root: str) -> DataFrame:
-    acc = accepted(spark, root)
-    flat = payloads.album_track_flatten(acc, payloads.album_search_flatten(acc))
-    return merge.insert_tracks(read_table(spark, root, "catalog_tracks", missing_ok=True), flat)
+    return layers(spark, root).table("catalog_track_ingest")
 
 
 def chart_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_chart(read_table(spark, root, "chart_entries", missing_ok=True),
-                              payloads.chart_flatten(accepted(spark, root)))
+    return layers(spark, root).table("chart_ingest")
 
 
 def genre_chart_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return merge.upsert_genre_chart(read_table(spark, root, "genre_chart_entries", missing_ok=True),
-                                    payloads.genre_chart_flatten(accepted(spark, root)))
+    return layers(spark, root).table("genre_chart_ingest")
 
 
 def chart_album_worklist(spark: SparkSession, root: str) -> DataFrame:
-    return merge.chart_album_titles(chart_ingest(spark, root))
+    return layers(spark, root).table("chart_album_worklist")
 
 
 def chart_album_ingest(spark: SparkSession, root: str) -> DataFrame:
-    acc = accepted(spark, root)
-    return merge.latest_chart_album_tracks(payloads.chart_album_flatten(acc),
-                                           merge.chart_album_titles(chart_ingest(spark, root)))
+    return layers(spark, root).table("chart_album_ingest")
 
 
 # -- approximate summaries, graph grouping, history ----------------------------------------
@@ -345,15 +357,12 @@ def engagement_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_channels_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx.top_channels_approx(_bronze(spark, root)["videos_bronze"])
+    return approx.top_channels_approx(layers(spark, root).table("videos_bronze"))
 
 
 def track_match_components(spark: SparkSession, root: str) -> DataFrame:
-    work_root(spark)
-    b = _bronze(spark, root)
-    linked = silver.linked_rows(b["catalog_tracks_bronze"], b["chart_tracks_bronze"], b["genre_tracks_bronze"],
-                                b["catalog_albums_bronze"], b["videos_bronze"], b["video_hits_bronze"])
-    return components.track_match_components(linked)
+    stored = layers(spark, root)
+    return components.track_match_components(stored.table("matched_catalog"), stored.table("videos_bronze"))
 
 
 def genre_trends_history(spark: SparkSession, root: str) -> DataFrame:
@@ -368,13 +377,9 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    src = sources(spark, root)
-    return {
-        "album_hits": src["album_hits"], "catalog_tracks": src["catalog_tracks"],
-        "chart_entries": src["chart_entries"], "genre_chart_entries": src["genre_chart_entries"],
-        "video_text_clean": enrich.video_text_clean(src["video_details"]),
-        "video_search_merge": merge.earliest_term_per_video(src["video_hits"]),
-    }
+    stored = layers(spark, root)
+    return {name: stored.table(name) for name in (
+        "album_hits", "catalog_tracks", "chart_entries", "genre_chart_entries", "video_text_clean", "video_search_merge")}
 
 
 def warehouse_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -382,9 +387,9 @@ def warehouse_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_publish(spark: SparkSession, root: str) -> DataFrame:
-    folder = _run_folder(spark, "warehouse")
-    database = "melodex_" + folder.rsplit("/", 1)[1][:12]
-    return warehouse.publish_tables(spark, _staged(spark, root), database, location=folder)
+    """Publishes to one database for each ``root``, whose tables every run replaces."""
+    folder = _folder(spark, root, "warehouse")
+    return warehouse.publish_tables(spark, _staged(spark, root), f"melodex_{folder[-8:]}")
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -394,14 +399,34 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_build(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.model_build(spark, sources(spark, root), _run_folder(spark, "model_build"))
+    """Writes all nine models anew and counts their rows."""
+    written = layers(spark, root).rebuild(["video_text_clean", "video_search_merge", "matched_catalog", *MODEL_TABLES])
+    return pipeline.row_counts([(name, written[name]) for name in MODEL_TABLES])
+
+
+def incremental_build(spark: SparkSession, root: str) -> DataFrame:
+    """After the day's video job: new video snapshots, and only the models that read them."""
+    return pipeline.incremental_build(layers(spark, root), {
+        "video_details": "video_details_ingest", "video_hits": "video_search_ingest"})
+
+
+def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The data tests of the nine stored models; a failed build raises before any test runs."""
+    return checks.model_tests(layers(spark, root).tables(MODEL_TABLES))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stores all dashboard reports of the present build."""
+    return dashboard.refresh(layers(spark, root))
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    store = SnapshotStore(spark, _run_folder(spark, "daily_refresh"))
+    """One day over the tables as they are now; a second call resumes the first or finds it done."""
+    state = digest(*[_source_state(spark, root, t) for t in (*SOURCE_TABLES, LANDED_TABLE)])
+    store = SnapshotStore(spark, f"{_folder(spark, root, 'daily_refresh')}/{state}")
     pipeline.seed_store(store, sources(spark, root))
     day = DEFAULT_AS_OF.strftime("%Y%m%d")
-    return pipeline.daily_refresh(spark, store, read_table(spark, root, "landed_responses"), day)
+    return pipeline.daily_refresh(spark, store, read_table(spark, root, LANDED_TABLE), day)
 
 
 # -- streaming ------------------------------------------------------------------------------
@@ -411,32 +436,26 @@ def _landing(root: str) -> str:
     return table_path(root, "landed_responses") + "*"
 
 
-def _stream_setup(spark: SparkSession, job: str) -> tuple[SnapshotStore, str]:
-    folder = _run_folder(spark, job)
-    return SnapshotStore(spark, f"{folder}/snapshots"), f"{folder}/checkpoint"
+def _stream_setup(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, str, SnapshotStore, str]:
+    """The stored table, the landing files, and the store and checkpoint that every run of the stream goes on with."""
+    folder = f"{_folder(spark, root, 'streams')}/{table}-{_source_state(spark, root, table)}"
+    return read_table(spark, root, table), _landing(root), SnapshotStore(spark, f"{folder}/snapshots"), f"{folder}/checkpoint"
 
 
 def video_details_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    store, ckpt = _stream_setup(spark, "video_details_stream")
-    return upserts.video_details_stream_upsert(spark, read_table(spark, root, "video_details"),
-                                               _landing(root), store, ckpt)
+    return upserts.video_details_stream_upsert(spark, *_stream_setup(spark, root, "video_details"))
 
 
 def chart_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    store, ckpt = _stream_setup(spark, "chart_stream")
-    return upserts.chart_stream_upsert(spark, read_table(spark, root, "chart_entries"),
-                                       _landing(root), store, ckpt)
+    return upserts.chart_stream_upsert(spark, *_stream_setup(spark, root, "chart_entries"))
 
 
 def video_search_stream(spark: SparkSession, root: str) -> DataFrame:
-    store, ckpt = _stream_setup(spark, "video_search_stream")
-    return upserts.video_search_stream(spark, read_table(spark, root, "video_hits"),
-                                       _landing(root), store, ckpt)
+    return upserts.video_search_stream(spark, *_stream_setup(spark, root, "video_hits"))
 
 
 def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Genre trend forecast from the dated video observations of the landing zone."""
-    acc = accepted(spark, root)
-    hits = merge.earliest_term_per_video(
-        merge.merge_video_hits(read_table(spark, root, "video_hits", missing_ok=True), payloads.video_search_flatten(acc)))
-    return forecast.trend_forecast(payloads.video_details_flatten(acc), hits)
+    stored = layers(spark, root)
+    hits = merge.earliest_term_per_video(stored.table("video_search_ingest"))
+    return forecast.trend_forecast(stored.table("video_details_flatten"), hits)

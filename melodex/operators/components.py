@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from melodex.constants import VIDEO_LOOKBACK_DAYS
 from melodex.session import write_through
 
 
@@ -80,26 +81,49 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
-def match_graph(linked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def match_graph(matched: DataFrame, videos_b: DataFrame, lookback_days: int = VIDEO_LOOKBACK_DAYS) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges of the track matching: catalog ('c:'), chart or genre ('d:') and video ('v:').
 
-    Each joined row links its non-NULL nodes; a star from the row's first
-    node to the others connects them without listing every pair.
+    ``matched`` holds the joined catalog rows with their flags of matching videos.  Tracks and
+    videos that share a title, or an artist's channel, are linked through one of them and not in pairs:
+    all through the smallest video of the title; and on a channel, the tracks through its
+    earliest video, which matches every track that any video of it matches, and the videos through the
+    artist's latest track, which likewise matches every video that any track matches.
     """
     ids = F.array_compact(F.array(
         F.concat(F.lit("c:"), F.col("t_id")),
         F.concat(F.lit("d:"), F.col("c_id").cast("string")),
         F.concat(F.lit("d:"), F.col("g_id").cast("string")),
-        F.concat(F.lit("v:"), F.col("v_video_id")),
     ))
-    rows = linked.select(ids.alias("ids")).filter(F.size("ids") > 0).distinct()
-    nodes = rows.select(F.explode("ids").alias("node")).distinct()
-    edges = (rows.filter(F.size("ids") > 1)
-             .select(F.col("ids")[0].alias("src"), F.explode(F.slice("ids", 2, 3)).alias("dst")))
+    rows = matched.select("*", ids.alias("ids")).filter(F.size("ids") > 0).withColumn("first", F.col("ids")[0])
+    within = rows.filter(F.size("ids") > 1).select(F.col("first").alias("src"), F.explode(F.slice("ids", 2, 2)).alias("dst"))
+
+    videos = videos_b.select(F.concat(F.lit("v:"), F.col("video_id")).alias("video"), F.col("video_title").alias("track_title"),
+                             F.col("channel_title").alias("artist_name"), "published_at")
+    titles = rows.filter("_by_title").groupBy("track_title").agg(F.min("first").alias("track"))
+    titled = videos.join(titles, "track_title")
+    hub = titled.groupBy("track_title").agg(F.min("video").alias("hub"))
+    by_title = (rows.filter("_by_title").select("track_title", F.col("first").alias("src"))
+                .unionByName(titled.select("track_title", F.col("video").alias("src")))
+                .join(hub, "track_title").select("src", F.col("hub").alias("dst")))
+
+    matching = rows.filter("_by_channel")
+    earliest = (videos.filter(F.col("published_at").isNotNull()).groupBy("artist_name")
+                .agg(F.min_by("video", F.struct("published_at", "video")).alias("dst")))
+    latest = matching.groupBy("artist_name").agg(F.max("release_date").alias("released"), F.max_by(
+        "first", F.struct("release_date", "first")).alias("dst"))
+    bound = F.col("published_at") - F.make_dt_interval(F.lit(lookback_days))
+    by_channel = (matching.join(earliest, "artist_name").select(F.col("first").alias("src"), "dst")
+                  .unionByName(videos.join(latest, "artist_name").filter(F.col("released").cast("timestamp_ntz") >= bound)
+                               .select(F.col("video").alias("src"), "dst")))
+
+    edges = within.unionByName(by_title).unionByName(by_channel).distinct()
+    nodes = (rows.select(F.explode("ids").alias("node"))
+             .unionByName(edges.select(F.explode(F.array("src", "dst")).alias("node"))).distinct())
     return nodes, edges
 
 
-def track_match_components(linked: DataFrame) -> DataFrame:
+def track_match_components(matched: DataFrame, videos_b: DataFrame) -> DataFrame:
     """Connected components of every track, chart or genre track and video linked by matching."""
-    nodes, edges = match_graph(linked)
-    return connected_components(nodes, edges)
+    nodes, edges = match_graph(matched, videos_b)
+    return connected_components(nodes, write_through(edges, "match_edges"))

@@ -54,3 +54,9 @@ def ts_literal(ts: _dt.datetime = DEFAULT_RUN_TS) -> str:
 
 def date_literal(d: _dt.date = DEFAULT_AS_OF) -> str:
     return f"DATE '{d.isoformat()}'"
+
+
+def phrase(x: str) -> str:
+    """The words of a text, joined by single spaces."""
+    lowered = f"replace(lower(replace({x}, 'İ', 'i')), 'ς', 'σ')"
+    return rf"array_to_string(regexp_extract_all({lowered}, '[\p{{L}}\p{{N}}]+'), ' ')"

@@ -11,7 +11,7 @@ day changes no table.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +20,16 @@ from pyspark.sql import types as T
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
 from melodex.operators import enrich, merge, payloads
-from melodex.plans import bronze, gold, silver
+from melodex.plans import bronze, checks, gold, silver
+from melodex.plans.models import BRONZE_ORDER, MODEL_TABLES
 from melodex.sources import landed as _landed
+from melodex.sources.layers import Layers, Source, rows_state
 from melodex.sources.store import SnapshotStore
 from melodex.sources.warehouse import stage_sources
 
 COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType())])
 
-BRONZE_ORDER = ("catalog_tracks_bronze", "catalog_albums_bronze", "chart_tracks_bronze",
-                "genre_tracks_bronze", "videos_bronze", "video_hits_bronze")
-
 
 def write_and_read(store: SnapshotStore, name: str, df: DataFrame, partition_col: str | None = None) -> DataFrame:
     """Writes ``df`` as the next version of ``name`` and returns the written rows."""
@@ -69,13 +68,26 @@ def row_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def model_build(spark: SparkSession, snapshots: dict[str, DataFrame], out_root: str,
-                as_of: _dt.date = DEFAULT_AS_OF, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Rebuilds all nine models under ``out_root`` and returns each table's row count."""
-    store = SnapshotStore(spark, out_root)
-    clean = write_and_read(store, "video_text_clean", enrich.video_text_clean(snapshots["video_details"]))
-    hits = write_and_read(store, "video_search_merge", merge.earliest_term_per_video(snapshots["video_hits"]))
-    return row_counts(build_models(store, snapshots, clean, hits, as_of, run_ts))
+def incremental_build(layers: Layers, changed: Mapping[str, str]) -> DataFrame:
+    """Puts ingested snapshots in the place of stored ones, and rebuilds the models that read what changed.
+
+    ``changed`` maps a source to the derived table that replaces it.  A snapshot whose rows are
+    the same as before, in any order, counts as unchanged, and so do the tables built from it.
+    Returns (table_name, rebuilt, row_count) for the nine models.
+    """
+    layers.tables(MODEL_TABLES)
+    sources = dict(layers.sources)
+    for source, ingest in changed.items():
+        before, after = layers.table(source), layers.table(ingest)
+        after = after.select(*before.columns)
+        state = rows_state(after)
+        if state != rows_state(before):
+            sources[source] = Source(lambda rows=after: rows, lambda s=state: s)
+    now = Layers(layers.store, layers.models, sources, layers.run)
+    tables = now.tables(MODEL_TABLES)
+    counts = row_counts(list(tables.items()))
+    rebuilt = [name for name in MODEL_TABLES if now.state(name) != layers.state(name)]
+    return counts.select("table_name", F.col("table_name").isin(rebuilt).alias("rebuilt"), "row_count")
 
 
 class DailyRun:
@@ -200,7 +212,7 @@ def daily_refresh(spark: SparkSession, store: SnapshotStore, landed: DataFrame,
     return row_counts(tables)
 
 
-_MODEL_SQL = {
+MODEL_SQL = {
     "catalog_tracks_bronze": bronze.CATALOG_TRACKS_BRONZE_SQL,
     "catalog_albums_bronze": bronze.CATALOG_ALBUMS_BRONZE_SQL,
     "chart_tracks_bronze": bronze.CHART_TRACKS_BRONZE_SQL,
@@ -212,8 +224,13 @@ _MODEL_SQL = {
     "genre_trends": gold.GENRE_TRENDS_SQL,
 }
 
+MODEL_TESTS_SQL = checks.model_tests_sql(MODEL_SQL, {
+    "catalog_tracks_bronze": "track_id", "catalog_albums_bronze": "album_id", "chart_tracks_bronze": "deezer_chart_id",
+    "genre_tracks_bronze": "deezer_genre_id", "videos_bronze": "video_id", "video_hits_bronze": "video_id",
+    "trend_silver": "track_id", "artist_performance": "artist_name", "genre_trends": "genre"})
+
 MODEL_BUILD_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t" for name, sql in _MODEL_SQL.items())
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t" for name, sql in MODEL_SQL.items())
 
 
 SILVER_RUNS = "trend_silver_runs"

@@ -19,12 +19,17 @@ from melodex.plans import gold as _gold
 from melodex.plans import silver as _silver
 
 # -- shared helpers ---------------------------------------------------------------
+# ``rows`` says how many rows a row stands for: 1, or the name of a column where ``df`` holds counts.
 
 
-def top_k_counts(df: DataFrame, key: str, count_name: str, k: int) -> DataFrame:
+def _counted(rows: str) -> Column:
+    return F.sum(F.expr(rows)).cast("bigint")
+
+
+def top_k_counts(df: DataFrame, key: str, count_name: str, k: int, rows: str = "1") -> DataFrame:
     """The ``k`` non-NULL keys with the most rows; ties by key ascending."""
     return (df.filter(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias(count_name))
+            .agg(_counted(rows).alias(count_name))
             .orderBy(F.col(count_name).desc(), F.col(key).asc())
             .limit(k))
 
@@ -43,7 +48,7 @@ HISTOGRAM_SCHEMA = T.StructType([
 ])
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int, rows: str = "1") -> DataFrame:
     """Counts in ``bins`` equal-width bins from the smallest to the largest value.
 
     The bounds come from one aggregate row; the counts are a grouped count,
@@ -51,16 +56,16 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     value falls in the last bin; when all values are equal there is one bin.
     """
     spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    values = df.select(F.col(col).cast("double").alias("x"), F.expr(rows).alias("n")).filter(F.col("x").isNotNull())
     lo, hi = values.agg(F.min("x"), F.max("x")).first()
     if lo is None:
         return spark.createDataFrame([], HISTOGRAM_SCHEMA)
     if lo == hi:
         return values.agg(F.lit(0).alias("bin"), F.lit(lo).alias("bin_lower"), F.lit(hi).alias("bin_upper"),
-                          F.count(F.lit(1)).alias("row_count"))
+                          _counted("n").alias("row_count"))
     width = (hi - lo) / bins
     b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = values.groupBy(b.alias("bin")).agg(_counted("n").alias("row_count"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(counts, "bin", "left")
             .select("bin",

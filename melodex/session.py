@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every melodex job relies on: UTC wall clock for the time columns,
-# adaptive execution for runtime re-planning, skew-join splitting and
-# partition coalescing.
+# adaptive execution for runtime re-planning, skew-join splitting (also where the
+# next join uses the same key and so needs one more shuffle) and partition coalescing.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

@@ -33,10 +33,11 @@ def parsed_body(body: Column) -> Column:
 
     Spark's parser stops at the end of the first value.  Parsed as the first
     of two array elements, a body with trailing text breaks the array or
-    keeps the second element, a number, out of its place.
+    keeps the second element, a number, from being the last.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",7]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "int") == 7, F.variant_get(pair, "$[0]", "variant"))
+    alone = (F.try_variant_get(pair, "$[1]", "int") == 7) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _retry_flags(landed: DataFrame) -> DataFrame:

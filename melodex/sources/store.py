@@ -10,13 +10,16 @@ A partitioned snapshot (for example one partition per search term) keeps a
 folder per partition value and version; a write replaces only the partition
 values present in the new rows and keeps the other folders of the previous
 manifest.  The partition value is restored from the folder name on read.
+
+An empty write never replaces stored rows unless the caller allows it: a source
+that delivered nothing for a day must not wipe what earlier days gathered.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +37,18 @@ def nullable(dt: T.DataType) -> T.DataType:
     return dt
 
 
+def _folder_value(col: str) -> Column:
+    """A partition value as a folder name: Spark's folders can't tell an empty text from NULL.
+
+    A text of tildes only, the empty one included, gets one more tilde.
+    """
+    return F.regexp_replace(F.col(col), r"\A(~*)\z", "$1~")
+
+
+def _true_value(col: str) -> Column:
+    return F.regexp_replace(F.col(col), r"\A(~*)~\z", "$1")
+
+
 class SnapshotStore:
     """Versioned tables under one root folder."""
 
@@ -76,11 +91,18 @@ class SnapshotStore:
         names = self._list(f"{self.table_root(table)}/{_MANIFESTS}")
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
-    def manifest(self, table: str) -> dict | None:
-        vs = self.versions(table)
-        if not vs:
-            return None
-        return json.loads(self._read_text(f"{self.table_root(table)}/{_MANIFESTS}/{vs[-1]}.json"))
+    def manifest(self, table: str, version: int | None = None) -> dict | None:
+        """The manifest of a version, by default of the current one."""
+        if version is None:
+            vs = self.versions(table)
+            if not vs:
+                return None
+            version = vs[-1]
+        return json.loads(self._read_text(f"{self.table_root(table)}/{_MANIFESTS}/{version}.json"))
+
+    def version_of(self, table: str, state: str) -> int | None:
+        """The latest version that was written with ``state``."""
+        return next((v for v in reversed(self.versions(table)) if self.manifest(table, v).get("state") == state), None)
 
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
@@ -94,12 +116,13 @@ class SnapshotStore:
         return max(used, default=0) + 1
 
     # -- read and write -------------------------------------------------------
-    def read(self, table: str, schema: T.StructType | None = None, missing_ok: bool = True) -> DataFrame:
-        """Current rows of a snapshot; a snapshot never written is empty with ``missing_ok``.
+    def read(self, table: str, schema: T.StructType | None = None, missing_ok: bool = True,
+             version: int | None = None) -> DataFrame:
+        """Rows of a snapshot, by default the current ones; one never written is empty with ``missing_ok``.
 
         Without ``schema`` the schema recorded by the writing version is used.
         """
-        man = self.manifest(table)
+        man = self.manifest(table, version)
         if man is None:
             if not missing_ok or schema is None:
                 raise FileNotFoundError(f"no snapshot {table} under {self.root}")
@@ -111,15 +134,20 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         df = (self.spark.read.schema(schema).option("basePath", self.table_root(table))
               .parquet(*paths))
-        return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return df.select([
+            (_true_value(f.name) if f.name == man["partition_col"] and isinstance(f.dataType, T.StringType)
+             else F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def write(self, table: str, df: DataFrame, partition_col: str | None = None) -> int:
+    def write(self, table: str, df: DataFrame, partition_col: str | None = None, state: str | None = None,
+              may_empty: bool = False) -> int:
         """Write ``df`` as the next version of ``table`` and switch to it.
 
         Unpartitioned: the new version replaces the snapshot whole.
         Partitioned by ``partition_col``: only the partition values present in
         ``df`` are replaced; other partitions keep their current folders.
-        Returns the new version number.
+        Without ``may_empty`` an empty ``df`` leaves a stored snapshot as it is.
+        ``state`` marks the version for ``version_of``.
+        Returns the number of the version that is current afterwards.
         """
         version = self._next_version(table)
         base = self.table_root(table)
@@ -127,17 +155,22 @@ class SnapshotStore:
             path = f"{base}/version={version}"
             df.write.mode("errorifexists").parquet(path)
             paths = [path]
+            if not may_empty and self.exists(table) and self.spark.read.schema(df.schema).parquet(path).isEmpty():
+                return self.versions(table)[-1]
         else:
-            (df.withColumn("version", F.lit(version))
+            folders = {partition_col: _folder_value(partition_col)} \
+                if isinstance(df.schema[partition_col].dataType, T.StringType) else {}
+            (df.withColumns(folders | {"version": F.lit(version)})
+               .hint("rebalance", partition_col)
                .write.mode("append").partitionBy(partition_col, "version").parquet(base))
             written = {}
             for st in self._fs.globStatus(self._Path(f"{base}/{partition_col}=*/version={version}")) or []:
                 written[st.getPath().getParent().getName()] = str(st.getPath().toString())
-            prev = self.manifest(table) or {"paths": []}
+            prev = {"paths": []} if state else self.manifest(table) or {"paths": []}
             kept = [p for p in prev["paths"] if p.rstrip("/").split("/")[-2] not in written]
             paths = sorted(kept + list(written.values()))
         self._write_text(f"{base}/{_MANIFESTS}/{version}.json",
-                         json.dumps({"version": version, "paths": paths, "partition_col": partition_col,
+                         json.dumps({"version": version, "paths": paths, "partition_col": partition_col, "state": state,
                                      "schema": nullable(df.schema).json()}))
         return version
 

@@ -14,7 +14,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
 
 
@@ -29,7 +29,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, missing_o
         df = spark.read.schema(schema).parquet(path)
         return df.select([f.name for f in schema.fields])
     except AnalysisException as err:
-        if missing_ok and _is_missing(err):
+        if missing_ok and is_missing(err):
             return spark.createDataFrame([], schema)
         raise
 

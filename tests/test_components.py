@@ -36,11 +36,12 @@ def test_long_chain_converges(spark):
 
 
 def test_track_match_components(spark, data_dir):
+    """Agrees with a union-find over every pair of a track and a video that match."""
     root = f"{data_dir}/sf0.001"
-    b = jobs._bronze(spark, root)
-    linked = silver.linked_rows(b["catalog_tracks_bronze"], b["chart_tracks_bronze"], b["genre_tracks_bronze"],
-                                b["catalog_albums_bronze"], b["videos_bronze"], b["video_hits_bronze"])
-    nodes, edges = components.match_graph(linked)
-    want = _union_find([r.node for r in nodes.collect()], [(r.src, r.dst) for r in edges.collect()])
+    stored = jobs.layers(spark, root)
+    linked = silver.match_videos(stored.table("matched_catalog"), stored.table("videos_bronze"))
+    groups = [[f"{p}:{r[c]}" for p, c in (("c", "t_id"), ("d", "c_id"), ("d", "g_id"), ("v", "v_video_id")) if r[c] is not None]
+              for r in linked.collect()]
+    want = _union_find({n for g in groups for n in g}, [(g[0], n) for g in groups for n in g[1:]])
     got = {r.node: (r.component, r.component_size) for r in jobs.track_match_components(spark, root).collect()}
     assert got == want

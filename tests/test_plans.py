@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from melodex import jobs
+from melodex.plans import silver
 
 PLANNED = ["trend_silver", "track_video_match", "artist_performance", "genre_trends", "unified_tracks",
            "video_details_ingest", "catalog_track_ingest", "genre_chart_flatten", "landed_response_validation",
@@ -15,6 +16,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_nested_loops_in_the_match(spark, data_dir):
+    b = jobs.bronze_tables(jobs.sources(spark, f"{data_dir}/sf0.001"))
+    for plan in (_plan(silver.matched_catalog(b)), _plan(_built(spark, f"{data_dir}/sf0.001"))):
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan and "FullOuter" not in plan
+
+
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_nested_loops_or_python(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
@@ -22,13 +29,18 @@ def test_no_nested_loops_or_python(spark, data_dir, name):
         assert bad not in plan, (name, bad)
 
 
-def test_silver_prunes_scan_columns(spark, data_dir):
-    plan = _plan(jobs.trend_silver(spark, f"{data_dir}/sf0.001"))
+def _built(spark, root):
+    """Silver straight from the sources, without stored layers."""
+    return silver.silver_from_bronze(jobs.bronze_tables(jobs.sources(spark, root)))
+
+
+def test_matching_prunes_scan_columns(spark, data_dir):
+    plan = _plan(silver.matched_catalog(jobs.bronze_tables(jobs.sources(spark, f"{data_dir}/sf0.001"))))
     assert "popularity" not in plan and "thumbnail_url" not in plan
 
 
 def test_bronze_filter_reaches_scan(spark, data_dir):
-    plan = _plan(jobs.catalog_tracks_bronze(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(jobs.bronze_tables(jobs.sources(spark, f"{data_dir}/sf0.001"))["catalog_tracks_bronze"])
     assert "PushedFilters: [IsNotNull(track_id), IsNotNull(name), IsNotNull(artist)]" in plan
 
 
@@ -37,7 +49,7 @@ def test_silver_plan_without_broadcasts(spark, data_dir):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = jobs.trend_silver(spark, f"{data_dir}/sf0.001")
+        df = _built(spark, f"{data_dir}/sf0.001")
         df.write.format("noop").mode("overwrite").save()
         plan = _plan(df)
     finally:
