@@ -49,8 +49,9 @@ def song_mentions(songs: DataFrame, videos: DataFrame) -> DataFrame:
                           lengths.alias("lengths"))
             .select("video_id", phrases("title", "lengths").alias("title"), phrases("channel", "lengths").alias("channel")))
     channel_only = F.array_except("channel", F.coalesce("title", F.array().cast("array<string>")))
-    found = (runs.select("video_id", F.explode("title").alias("phrase"), F.lit(True).alias("in_title"))
-             .unionByName(runs.select("video_id", F.explode(channel_only).alias("phrase"), F.lit(False).alias("in_title")))
+    # the outer form: for the plain one Spark first filters on the size of the array, and computes all runs twice for it
+    found = (runs.select("video_id", F.explode_outer("title").alias("phrase"), F.lit(True).alias("in_title"))
+             .unionByName(runs.select("video_id", F.explode_outer(channel_only).alias("phrase"), F.lit(False).alias("in_title")))
              .join(names, "phrase")
              .groupBy("video_id").agg(
                  F.collect_list(F.when(F.col("in_title") & (F.col("titles") > 0), F.col("phrase"))).alias("titles"),
