@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, LANDED_TABLE, SOURCE_TABLES
 from melodex.operators import components, enrich, merge, payloads
-from melodex.plans import approx, bronze, checks, dashboard, forecast, history, mentions, pipeline, reports, silver, timelines
+from melodex.plans import (
+    approx, bronze, checks, dashboard, forecast, history, hits, impact, mentions, pipeline, reports, silver, surges, timelines,
+)
 from melodex.plans.models import MODEL_TABLES, MODELS, parsed
 from melodex.session import work_root
 from melodex.sources import landed as _landed
@@ -369,6 +371,27 @@ def genre_trends_history(spark: SparkSession, root: str) -> DataFrame:
     return history.genre_trends_history(_silver(spark, root), history.default_run_dates())
 
 
+def silver_history_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The silver rows of every landed batch day, each over the snapshots of that day."""
+    return layers(spark, root).table("silver_history_runs")
+
+
+def hit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The videos that will gain most views in the coming week."""
+    return hits.hit_forecast(read_table(spark, root, "video_counters"))
+
+
+def release_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each release did for the views of the artist's earlier videos."""
+    stored = layers(spark, root)
+    return impact.release_impact(*[stored.table(t) for t in ("catalog_albums_bronze", "videos_bronze", "video_counters")])
+
+
+def viral_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Every time that a video took off."""
+    return surges.viral_surges(read_table(spark, root, "video_counters"))
+
+
 # -- sinks and the daily pipeline -----------------------------------------------------------
 
 def _run_folder(spark: SparkSession, job: str) -> str:

@@ -31,6 +31,21 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.groupBy(*keys).agg(agg.alias("_w")).select(*keys, "_w._row.*")
 
 
+def _merged(both: DataFrame, key: str, order: Sequence[Column], values: Sequence[str], last: bool, dated: bool) -> DataFrame:
+    """The chosen row of each key; with ``dated`` also those chosen on earlier days, told apart by ``since``.
+
+    ``since`` is the first batch after which a row is the chosen one, 0 for stored rows.  A first row stays
+    for good, while a last row gives way to one of each later batch that has the key.
+    """
+    if not dated:
+        return pick_per_key(both, [key], order, values, last)
+    if last:
+        chosen = pick_per_key(both, [key, "_b"], order, values, last)
+    else:
+        chosen = pick_per_key(both, [key], order, [*values, "_b"], last)
+    return chosen.withColumnRenamed("_b", "since")
+
+
 def _lit_long(v: int) -> Column:
     return F.lit(v).cast("bigint")
 
@@ -71,7 +86,7 @@ def with_engagement_rate(videos: DataFrame) -> DataFrame:
         F.col("likes"), F.col("favorite_count"), F.col("comment_count"), F.col("views")))
 
 
-def upsert_videos(stored: DataFrame, flattened: DataFrame) -> DataFrame:
+def upsert_videos(stored: DataFrame, flattened: DataFrame, dated: bool = False) -> DataFrame:
     """Latest flattened row of each video wins whole; other stored rows stay.
 
     The engagement rate is recomputed for every row.
@@ -83,7 +98,7 @@ def upsert_videos(stored: DataFrame, flattened: DataFrame) -> DataFrame:
                            F.col("item_pos").cast("bigint").alias("_p"), F.col("response_id").alias("_r"))
     both = old.unionByName(new).filter(F.col("video_id").isNotNull())
     order = [F.col(c) for c in ("_src", "_b", "_s", "_p", "_r")]
-    return with_engagement_rate(pick_per_key(both, ["video_id"], order, VIDEO_COLUMNS, last=True))
+    return with_engagement_rate(_merged(both, "video_id", order, VIDEO_COLUMNS, True, dated))
 
 
 # -- catalog albums and tracks -------------------------------------------------
@@ -92,7 +107,7 @@ ALBUM_COLUMNS = ("name", "artist", "release_date", "total_tracks", "query")
 TRACK_COLUMNS = ("name", "artist", "album", "release_date", "duration_ms", "popularity", "query")
 
 
-def insert_albums(stored: DataFrame, flattened: DataFrame) -> DataFrame:
+def insert_albums(stored: DataFrame, flattened: DataFrame, dated: bool = False) -> DataFrame:
     """Insert-only album merge: a stored album keeps its earliest-term stored row;
     a new album takes its first flattened row (batch, term order, request, position)."""
     old = stored.select(
@@ -105,10 +120,10 @@ def insert_albums(stored: DataFrame, flattened: DataFrame) -> DataFrame:
         F.col("item_pos").cast("bigint").alias("_p"), F.col("response_id").alias("_r"))
     both = old.unionByName(new).filter(F.col("album_id").isNotNull())
     order = [F.col(c) for c in ("_src", "_b", "_t", "_s", "_p")] + [F.col("query"), F.col("_r")]
-    return pick_per_key(both, ["album_id"], order, ALBUM_COLUMNS, last=False)
+    return _merged(both, "album_id", order, ALBUM_COLUMNS, False, dated)
 
 
-def insert_tracks(stored: DataFrame, flattened: DataFrame) -> DataFrame:
+def insert_tracks(stored: DataFrame, flattened: DataFrame, dated: bool = False) -> DataFrame:
     """Insert-only track merge: a stored track keeps its earliest-term stored row;
     a new track takes its first flattened row (batch, term order, album request, position)."""
     old = stored.select(
@@ -122,15 +137,17 @@ def insert_tracks(stored: DataFrame, flattened: DataFrame) -> DataFrame:
         F.col("page_offset").alias("_o"))
     both = old.unionByName(new).filter(F.col("track_id").isNotNull())
     order = [F.col(c) for c in ("_src", "_b", "_t", "_s", "_p")] + [F.col("query"), F.col("_a"), F.col("_o")]
-    return pick_per_key(both, ["track_id"], order, TRACK_COLUMNS, last=False)
+    return _merged(both, "track_id", order, TRACK_COLUMNS, False, dated)
 
 
 # -- chart tables ----------------------------------------------------------------
 
 CHART_COLUMNS = ("title", "artist", "album", "link", "duration")
+# Of stored rows that share an id but differ, the greatest by these columns is kept.
+STORED_ORDER = ("title", "artist", "album", "duration")
 
 
-def upsert_chart(stored: DataFrame, flattened: DataFrame) -> DataFrame:
+def upsert_chart(stored: DataFrame, flattened: DataFrame, dated: bool = False) -> DataFrame:
     """Latest flattened row per chart id wins whole (batch, request, position); else a stored row."""
     old = stored.select("id", *CHART_COLUMNS, F.lit(0).alias("_src"),
                         *[_lit_long(0).alias(c) for c in ("_b", "_s", "_p", "_r")])
@@ -138,11 +155,11 @@ def upsert_chart(stored: DataFrame, flattened: DataFrame) -> DataFrame:
                            F.col("request_seq").alias("_s"), F.col("item_pos").cast("bigint").alias("_p"),
                            F.col("response_id").alias("_r"))
     both = old.unionByName(new).filter(F.col("id").isNotNull())
-    order = [F.col(c) for c in ("_src", "_b", "_s", "_p", "_r")]
-    return pick_per_key(both, ["id"], order, CHART_COLUMNS, last=True)
+    order = [F.col(c) for c in ("_src", "_b", "_s", "_p", "_r", *STORED_ORDER)]
+    return _merged(both, "id", order, CHART_COLUMNS, True, dated)
 
 
-def upsert_genre_chart(stored: DataFrame, flattened: DataFrame) -> DataFrame:
+def upsert_genre_chart(stored: DataFrame, flattened: DataFrame, dated: bool = False) -> DataFrame:
     """Latest genre-chart row per track id wins whole, ordered by batch, genre order,
     artist position and element position; else a stored row."""
     cols = CHART_COLUMNS + ("genre_id",)
@@ -153,8 +170,9 @@ def upsert_genre_chart(stored: DataFrame, flattened: DataFrame) -> DataFrame:
                            F.col("artist_pos").cast("bigint").alias("_a"),
                            F.col("item_pos").cast("bigint").alias("_p"), F.col("response_id").alias("_r"))
     both = old.unionByName(new).filter(F.col("id").isNotNull())
-    order = [F.col(c) for c in ("_src", "_b", "_g", "_a", "_p")] + [F.col("genre_id"), F.col("_r")]
-    return pick_per_key(both, ["id"], order, cols, last=True)
+    order = [F.col(c) for c in ("_src", "_b", "_g", "_a", "_p")] + [
+        F.when(F.col("_src") == 1, F.col("genre_id")), F.col("_r"), *map(F.col, STORED_ORDER)]
+    return _merged(both, "id", order, cols, True, dated)
 
 
 def chart_album_titles(chart: DataFrame) -> DataFrame:

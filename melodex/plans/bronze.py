@@ -18,16 +18,24 @@ from melodex.functions.text import norm, parse_release_date, strip_marks
 from melodex.plans import duck
 
 
+RUNS = "runs"
+
+
 def _run_ts(run_ts: _dt.datetime) -> F.Column:
     return F.lit(run_ts).cast("timestamp").alias("ingested_at")
 
 
+def _runs(source: DataFrame) -> list[str]:
+    """The column that lists the runs in which a row holds, where a source has it; bronze tables keep it."""
+    return [RUNS] if RUNS in source.columns else []
+
+
 def catalog_tracks_bronze(tracks: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Catalog tracks with id, name and artist: normalised names, parsed dates, whole seconds."""
     return (tracks
             .filter(F.col("track_id").isNotNull() & F.col("name").isNotNull() & F.col("artist").isNotNull())
             .select(
-                "track_id",
+                *_runs(tracks), "track_id",
                 norm(F.col("name")).alias("track_title"),
                 norm(F.col("artist")).alias("artist_name"),
                 norm(F.col("album")).alias("album_name"),
@@ -42,7 +50,7 @@ def catalog_albums_bronze(albums: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_
     return (albums
             .filter(F.col("album_id").isNotNull() & F.col("artist").isNotNull())
             .select(
-                "album_id",
+                *_runs(albums), "album_id",
                 norm(F.col("query")).alias("search_query"),
                 norm(F.col("artist")).alias("artist_name"),
                 parse_release_date(F.col("release_date")).alias("release_date"),
@@ -53,7 +61,7 @@ def catalog_albums_bronze(albums: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_
 def chart_tracks_bronze(chart: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Chart tracks, lower-cased and stripped but never trimmed nor filtered."""
     return chart.select(
-        F.col("id").alias("deezer_chart_id"),
+        *_runs(chart), F.col("id").alias("deezer_chart_id"),
         strip_marks(F.col("title")).alias("track_title"),
         strip_marks(F.col("artist")).alias("artist_name"),
         strip_marks(F.col("album")).alias("album_name"),
@@ -66,7 +74,7 @@ def genre_tracks_bronze(genre_chart: DataFrame, run_ts: _dt.datetime = DEFAULT_R
     return (genre_chart
             .filter(F.col("id").isNotNull() & F.col("title").isNotNull() & F.col("artist").isNotNull())
             .select(
-                F.col("id").alias("deezer_genre_id"),
+                *_runs(genre_chart), F.col("id").alias("deezer_genre_id"),
                 strip_marks(F.col("title")).alias("track_title"),
                 strip_marks(F.col("artist")).alias("artist_name"),
                 strip_marks(F.col("album")).alias("album_name"),
@@ -80,7 +88,7 @@ def videos_bronze(clean_videos: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS
     return (clean_videos
             .filter(F.col("video_id").isNotNull() & F.col("channel_id").isNotNull())
             .select(
-                "video_id", "channel_id",
+                *_runs(clean_videos), "video_id", "channel_id",
                 F.lower(F.col("title")).alias("video_title"),
                 F.lower(F.col("channel_title")).alias("channel_title"),
                 utc_wall_clock(F.col("published_at")).alias("published_at"),
@@ -92,7 +100,7 @@ def video_hits_bronze(merged_hits: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN
     """Merged video hits with a normalised genre (spaces inside and '&' stay)."""
     return (merged_hits
             .filter(F.col("video_id").isNotNull() & F.col("genre").isNotNull())
-            .select("video_id", norm(F.col("genre")).alias("genre"), _run_ts(run_ts)))
+            .select(*_runs(merged_hits), "video_id", norm(F.col("genre")).alias("genre"), _run_ts(run_ts)))
 
 
 # Rows each bronze model drops, with the first NULL required column.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodex.operators import enrich, merge, payloads
-from melodex.plans import bronze, gold, silver
+from melodex.plans import bronze, dated, gold, silver
 from melodex.sources import landed
 from melodex.sources.layers import Model, Run
 
@@ -51,6 +51,17 @@ def _trend_silver(tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
     return silver.sort_silver(silver.trend_silver(rows))
 
 
+def _dated(ingest: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda stored, flattened: ingest(stored, flattened, dated=True)
+
+
+def _silver_runs(tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
+    histories = {"album_hits": "album_history", "catalog_tracks": "track_history", "chart_entries": "chart_history",
+                 "genre_chart_entries": "genre_chart_history", "video_details": "video_history", "video_hits": "hit_history"}
+    return dated.silver_runs({source: tables[h] for source, h in histories.items()}, tables["video_counters"],
+                             dated.run_days(tables["landed_responses"]))
+
+
 def _rejects(*sources: DataFrame) -> DataFrame:
     """The rejected rows whole, as JSON, since the sources differ in their columns."""
     out = None
@@ -83,6 +94,15 @@ MODELS: dict[str, Model] = {
     "chart_album_ingest": of(merge.latest_chart_album_tracks, "chart_album_flatten", "chart_album_worklist"),
     "missing_video_worklist": of(merge.missing_video_ids, "video_search_ingest", "video_details"),
 
+    "album_history": of(_dated(merge.insert_albums), "album_hits_or_empty", "album_search_flatten"),
+    "track_history": of(_dated(merge.insert_tracks), "catalog_tracks_or_empty", "album_track_flatten"),
+    "chart_history": of(_dated(merge.upsert_chart), "chart_entries_or_empty", "chart_flatten"),
+    "genre_chart_history": of(_dated(merge.upsert_genre_chart), "genre_chart_entries_or_empty", "genre_chart_flatten"),
+    "video_history": of(_dated(merge.upsert_videos), "video_details_or_empty", "video_details_flatten"),
+    "hit_history": of(dated.hit_history, "video_hits_or_empty", "video_search_flatten"),
+    "silver_history_runs": Model(("album_history", "track_history", "chart_history", "genre_chart_history", "video_history",
+                                  "hit_history", "video_counters", "landed_responses"), _silver_runs, partition="analysis_date"),
+
     "video_text_clean": of(enrich.video_text_clean, "video_details"),
     "video_search_merge": of(merge.earliest_term_per_video, "video_hits"),
     "bronze_quarantine": of(_rejects, "catalog_tracks", "album_hits", "genre_chart_entries", "video_text_clean",

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, SOURCE_TABLES
 from melodex.operators import enrich, merge, payloads
-from melodex.plans import bronze, checks, gold, silver
+from melodex.plans import bronze, checks, gold, impact, silver
 from melodex.plans.models import BRONZE_ORDER, MODEL_TABLES
 from melodex.sources import landed as _landed
 from melodex.sources.layers import Layers, Source, rows_state
@@ -229,6 +229,9 @@ MODEL_TESTS_SQL = checks.model_tests_sql(MODEL_SQL, {
     "genre_tracks_bronze": "deezer_genre_id", "videos_bronze": "video_id", "video_hits_bronze": "video_id",
     "trend_silver": "track_id", "artist_performance": "artist_name", "genre_trends": "genre"})
 
+RELEASE_IMPACT_SQL = (f"WITH catalog_albums_bronze AS ({bronze.CATALOG_ALBUMS_BRONZE_SQL}), videos_bronze AS ({bronze.VIDEOS_BRONZE_SQL}) "
+                      f"SELECT * FROM ({impact.RELEASE_IMPACT_SQL}) r")
+
 MODEL_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t" for name, sql in MODEL_SQL.items())
 
