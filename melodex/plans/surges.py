@@ -28,8 +28,8 @@ def viral_surges(counters: DataFrame, least_gain: float = LEAST_GAIN, factor: fl
     gains = counters.select("video_id", "snapshot_date", "views", F.lag("views").over(by_date).alias("views_before"),
                             ((F.col("views") - F.lag("views").over(by_date)) / days).alias("gain"))
     seven = by_date.rowsBetween(-BASE_GAINS, -1)
-    based = gains.filter("gain IS NOT NULL").withColumn(
-        "base", F.when(F.count("gain").over(seven) == BASE_GAINS, F.median("gain").over(seven)))
+    past = F.sort_array(F.collect_list("gain").over(seven))  # an odd number of them, so the median is the middle one
+    based = gains.filter("gain IS NOT NULL").withColumn("base", F.when(F.size(past) == BASE_GAINS, past[BASE_GAINS // 2]))
     passes = lambda gain, base: (gain >= least_gain) & (gain > factor * base)
     # days that pass no test anywhere still end surges, so all days of a video with some start are folded
     history = based.groupBy("video_id").agg(
