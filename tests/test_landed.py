@@ -127,3 +127,9 @@ def test_landed_tables_flatten(spark, data_dir):
 def test_body_must_be_one_json_value(spark, body, reason):
     rows = spark.createDataFrame([_resp(1, "video_search", body)], schemas.LANDED_RESPONSES)
     assert landed.landed_response_validation(rows).first().reason == reason
+
+
+@pytest.mark.parametrize("text", ['{"items":[]},7', '{"items":[]},7,7', '{"items":[]} {}', '{"items":[]}]', '[1],[2'])
+def test_text_after_the_json_value_is_malformed(spark, text):
+    rows = spark.createDataFrame([_resp(1, "video_search", text)], schemas.LANDED_RESPONSES)
+    assert landed.landed_response_validation(rows).first().reason == "malformed"
