@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from melodex import schemas
 from melodex.constants import DEFAULT_AS_OF, DEFAULT_RUN_TS, LANDED_TABLE, SOURCE_TABLES
-from melodex.operators import components, enrich, merge, payloads
+from melodex.operators import components, enrich, merge
 from melodex.plans import (
     approx, bronze, checks, dashboard, forecast, history, hits, impact, mentions, pipeline, reports, silver, surges, timelines,
 )
