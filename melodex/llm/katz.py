@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from melodex.llm.packing import REQUEST, SUM, answered, census, pack, ranges_for, requests, sum_by_key, unpack
-from melodex.llm.storage import written
+from melodex.llm.storage import scratch, written
 from melodex.llm.words import binary, hashed_words, mix
 
 #: Words in the longest sequences counted: each word is judged after up to one less.
@@ -113,17 +114,20 @@ def _trained(train: pa.Scalar, counts: pa.Scalar) -> np.ndarray:
     return np.repeat(train.values.to_numpy(zero_copy_only=False), counts.values.to_numpy())
 
 
-def _count(ranges: list[int]):
-    """Asks for the corpus counts of a block's sequences, with the counts of its own training texts; one of ``ranges`` a length."""
+def _count(length: int, ranges: int):
+    """Asks for the corpus counts of a block's sequences of one length, with the counts of its own training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, train, counts, places, words in zip(*batch.columns):
                 trained, places = _trained(train, counts), unpack(places.as_py()).astype(np.int64)
                 words = np.frombuffer(words.as_buffer(), np.uint64)
-                for length, (keys, number) in enumerate(_grams(places, words, counts.values.to_numpy(), len(ranges)), 1):
-                    own = np.bincount(number[trained & (number >= 0)], minlength=len(keys))
-                    for row in requests(block.as_py(), length, keys, own[:, None], ranges[length - 1]):
-                        yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
+                at, gram = np.arange(len(places)), words[places]
+                for at, gram in _hashes(places, words, counts.values.to_numpy(), length):
+                    pass
+                keys, number = np.unique(gram, return_inverse=True)
+                own = np.bincount(number[trained[at]], minlength=len(keys))
+                for row in requests(block.as_py(), length, keys, own[:, None], ranges):
+                    yield pa.RecordBatch.from_pylist([row], pa.schema(FIELDS))
 
     return run
 
@@ -289,14 +293,17 @@ def score_texts(docs: DataFrame, train: Column, order: int = ORDER) -> DataFrame
     single words with half a count added to each, ``n_known`` the number of tokens that
     training saw. Without training texts every token is equally unknown.
     """
-    blocks = written(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-                     .mapInArrow(_blocks(order), BLOCKS), "blocks")
-    asked = (blocks.select("block", "train", "counts", "places", "words")
-             .mapInArrow(_count([ranges_for(n) for n in _totals(blocks, "n_grams", order)]), REQUEST))
-    counts = written(sum_by_key(asked), "counts")
-    model = Model(*(census(counts, length) for length in range(1, order + 1)))
-    partial = written(blocks.drop("n_grams").groupBy("block").cogroup(counts.drop("census").groupBy("block"))
-                      .applyInArrow(_score_seen(model), PARTIAL), "partial")
+    with scratch(docs.sparkSession) as store:
+        blocks = store(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
+                       .mapInArrow(_blocks(order), BLOCKS), "blocks")
+        # one length after the other, so that their requests needn't all be on disk at once
+        asking = blocks.select("block", "train", "counts", "places", "words")
+        counts = reduce(DataFrame.union, [
+            store(sum_by_key(asking.mapInArrow(_count(length, ranges_for(n)), REQUEST)), "counts")
+            for length, n in enumerate(_totals(blocks, "n_grams", order), 1)])
+        model = Model(*(census(counts, length) for length in range(1, order + 1)))
+        partial = written(blocks.drop("n_grams").groupBy("block").cogroup(counts.drop("census").groupBy("block"))
+                          .applyInArrow(_score_seen(model), PARTIAL), "partial")
     asked = (partial.select("block", "keys", "sums")
              .mapInArrow(_ask_histories([4 * ranges_for(n) for n in _totals(partial, "n_asked", order - 1)]), REQUEST))
     return (partial.drop("keys", "sums", "n_asked").groupBy("block").cogroup(sum_by_key(asked).drop("census").groupBy("block"))
