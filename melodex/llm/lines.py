@@ -2,8 +2,8 @@
 
 Lines are sets of words. Sets are ordered from rare to frequent words, so that two sets
 of sufficient Jaccard similarity share one of their first few words. Joining on those
-finds all candidates; the sizes, the positions of the shared word and a parity sketch
-rule out most of them, and the rest are compared word by word. Equal lines count once.
+finds all candidates; the sizes, the positions of the shared word and parity sketches
+rule out nearly all that aren't similar, and the rest are compared word by word. Equal lines count once.
 
 A line goes as soon as one earlier line resembles it. So each is first compared with the
 few earlier lines that it most likely copies, and only those that this leaves open take part
@@ -12,7 +12,7 @@ in the full join as later lines: thousands of copies of a line don't make millio
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from melodex.llm.storage import written
+from melodex.llm.storage import scratch, written
 from melodex.llm.words import SPACES, binary, hashed_words, mix
 
 SIMILARITY = Fraction(4, 5)
@@ -32,9 +32,11 @@ SIMILARITY = Fraction(4, 5)
 #: before them by hash. No more than its inverse, a million, can be that frequent.
 FREQUENT = 1e-6
 #: Words counted in a task before it passes on their sums.
-COUNTED = 4_000_000
+COUNTED = 1_000_000
 #: 64-bit parts of a parity sketch: each word flips one bit, so sets differ in at least as many words as their sketches in bits.
 SKETCH = 4
+#: Sets of fewer words are told apart by their sketch folded into one part, which takes less room in a shuffle.
+WIDE = 64
 #: Keys by which a line finds lines that it may copy, and minimum hashes in each key. More keys leave fewer copies to the full join.
 KEYS, HASHES = 3, 3
 #: The full join takes the words in so many parts, one after the other, so that its shuffle files needn't all be there at once.
@@ -157,11 +159,14 @@ def _folded() -> Column:
     return reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
 
 
-def likely_copies(sets: DataFrame) -> DataFrame:
-    """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out."""
+def likely_copies(sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out.
+
+    ``store`` keeps a table for as long as the result is read.
+    """
     keyed = sets.select("first", "size", _folded(), F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("first.doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    alike = written(keyed.join(leaders, "key"), "alike-lines")
+    alike = store(keyed.join(leaders, "key"), "alike-lines")
     earliest = alike.where("first.doc_id = leader").groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"))
     size_x, size_y = F.col("x.size"), F.col("size")
     return (alike.join(earliest, "key").where(F.col("x.first") < F.col("first"))
@@ -170,17 +175,28 @@ def likely_copies(sets: DataFrame) -> DataFrame:
 
 
 def candidates(sets: DataFrame, part: int) -> DataFrame:
-    """``earlier, later``: pairs of ``sets`` that may be similar, the later one being ``open``, by the shared words of one of the ``PARTS``."""
-    words = (sets.select("first.doc_id", "first.line", "open", "size", _folded(), F.posexplode("prefix").alias("at", "word"))
+    """``earlier, later``: pairs of ``sets`` that may be similar, the later one being ``open``, by the shared words of one of the ``PARTS``.
+
+    Both sides of the join are the same rows, so they are shuffled once. Sets that aren't
+    open have a size below zero, with which they pass as the earlier side only.
+    """
+    wide = [F.when(F.col("size") >= WIDE, F.col("sketch")[k]).otherwise(0).alias(f"sketch_{k}") for k in range(1, SKETCH)]
+    words = (sets.select("first.doc_id", "first.line", F.when(F.col("open"), F.col("size")).otherwise(-F.col("size")).alias("size"),
+                         _folded(), *wide, F.posexplode("prefix").alias("at", "word"))
              .where(F.pmod("word", F.lit(PARTS)) == part))
-    x, y = words.drop("open").alias("x"), words.where("open").drop("open").alias("y")
-    size_x, size_y, at_x, at_y = (F.col(c) for c in ("x.size", "y.size", "x.at", "y.at"))
+    x, y = words.alias("x"), words.alias("y")
+    size_x, size_y, at_x, at_y = F.abs("x.size"), F.col("y.size"), F.col("x.at"), F.col("y.at")
     shared = _needed(size_x, size_y)
+    differ = lambda column: F.bit_count(F.col(f"x.{column}").bitwiseXOR(F.col(f"y.{column}")))
+    parts = reduce(Column.__add__, [differ(f"sketch_{k}") for k in range(1, SKETCH)])
+    # the first part is the folded sketch without the others
+    first = F.bit_count(reduce(Column.bitwiseXOR, [F.col(f"{side}.{c}") for side in "xy" for c in ("sketch", *(f"sketch_{k}" for k in range(1, SKETCH)))]))
     return (x.join(y, F.col("x.word") == F.col("y.word"))
-            .where((F.col("x.doc_id") < F.col("y.doc_id")) | ((F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line") < F.col("y.line"))))
             .where(F.least(size_x, size_y) * SIMILARITY.denominator >= F.greatest(size_x, size_y) * SIMILARITY.numerator)
+            .where((F.col("x.doc_id") < F.col("y.doc_id")) | ((F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line") < F.col("y.line"))))
+            .where(differ("sketch") <= size_x + size_y - 2 * shared)
             .where(F.least(at_x, at_y) + F.least(size_x - at_x, size_y - at_y) >= shared)
-            .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= size_x + size_y - 2 * shared)
+            .where((F.least(size_x, size_y) < WIDE) | (first + parts <= size_x + size_y - 2 * shared))
             .select(F.struct("x.doc_id", "x.line").alias("earlier"), F.struct("y.doc_id", "y.line").alias("later")).distinct())
 
 
@@ -193,6 +209,7 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text, lines in zip(batch.column(0).to_pylist(), binary(batch.column(1)).to_pylist(), batch.column(2).to_pylist()):
                 found = text.lower().split(b"\n")
+                lines = [k for k in lines if k < len(found)]  # another row of this doc_id may have more
                 words = [[xxh3_64_intdigest(w) - (1 << 63) for w in set(found[k].split())] for k in lines]
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(lines), pa.int64()), pa.array(lines, pa.int32()),
                                                   pa.array(words, pa.list_(pa.int64()))], ["doc_id", "line", "words"])
@@ -203,26 +220,25 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """``first``: the later lines of those ``pairs`` (earlier, later) whose Jaccard similarity reaches ``SIMILARITY``."""
-    lines = pairs.select(F.explode(F.array("earlier", "later")).alias("first")).distinct()
-    words = written(_words_of(docs, lines), "line-words")
-    of = lambda k: words.select(F.col("first").alias(k), F.col("words").alias(f"words_{k}"))
-    shared = F.size(F.array_intersect("words_earlier", "words_later"))
-    union = F.size("words_earlier") + F.size("words_later") - shared
-    return (pairs.join(of("earlier"), "earlier").join(of("later"), "later")
-            .where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select(F.col("later").alias("first")).distinct())
+    with scratch(docs.sparkSession) as store:
+        pairs = store(pairs, "pairs")
+        lines = pairs.select(F.explode(F.array("earlier", "later")).alias("first")).distinct()
+        words = store(_words_of(docs, lines), "line-words")
+        of = lambda k: words.select(F.col("first").alias(k), F.col("words").alias(f"words_{k}"))
+        shared = F.size(F.array_intersect("words_earlier", "words_later"))
+        union = F.size("words_earlier") + F.size("words_later") - shared
+        return written(pairs.join(of("earlier"), "earlier").join(of("later"), "later")
+                       .where(shared * SIMILARITY.denominator >= union * SIMILARITY.numerator)
+                       .select(F.col("later").alias("first")).distinct(), "copies")
 
 
 def copied_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``first``: the first lines of those ``sets`` that an earlier line resembles."""
-    copies = written(_similar(docs, written(likely_copies(sets), "likely-copies")), "copies")
-    left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
-    found = reduce(DataFrame.union, [written(candidates(left, k), "candidates") for k in range(PARTS)]).distinct()
-    side = lambda k: sets.select(F.col("first").alias(k), F.col("size").alias(f"size_{k}"), F.col("sketch").alias(f"sketch_{k}"))
-    size_x, size_y = F.col("size_earlier"), F.col("size_later")
-    differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_earlier")[k].bitwiseXOR(F.col("sketch_later")[k])) for k in range(SKETCH)])
-    pairs = written(found.join(side("earlier"), "earlier").join(side("later"), "later")
-                    .where(differ <= size_x + size_y - 2 * _needed(size_x, size_y)).select("earlier", "later"), "pairs")
-    return copies.union(_similar(docs, pairs))
+    with scratch(docs.sparkSession) as store:
+        copies = _similar(docs, likely_copies(sets, store))
+        left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
+        found = reduce(DataFrame.union, [store(candidates(left, k), "candidates") for k in range(PARTS)]).distinct()
+        return copies.union(_similar(docs, found))
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -230,8 +246,11 @@ def later_copies(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by doc_id and then by line, has a similar set of words,
     upper and lower case A-Z being equal; whether that one is removed itself doesn't
-    matter. Lines without words never go.
+    matter. Lines without words never go. Documents without a doc_id are left as they are,
+    and their lines aren't earlier ones for others. Rows that repeat a doc_id are versions of one
+    document: a line number goes from all of them if it goes from one.
     """
+    docs = docs.where("doc_id is not null")
     read = written(scan(docs), "lines")
     order = frequent_words(read.where("word is not null").select("word", "n"))
     sets = written(line_sets(docs, order).groupBy("a", "b")
@@ -248,8 +267,8 @@ def later_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that earlier lines resemble; texts of nothing else go, and ``n_chars`` is counted anew."""
     text, lines = docs.columns.index("text"), len(docs.columns)
-    joined = docs.join(later_copies(docs).withColumnsRenamed({"doc_id": "_doc", "lines": "_lines"}),
-                       F.col("doc_id") == F.col("_doc"), "left").select(*docs.columns, "_lines")
+    names = [f"c{k}" for k in range(lines)]  # whatever the columns are called, none clashes with those of the copies
+    joined = docs.toDF(*names).join(later_copies(docs), F.col(names[docs.columns.index("doc_id")]) == F.col("doc_id"), "left").select(*names, "lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,8 +282,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
             kind = batch.schema.field(text)
             changed = pa.array(texts, pa.large_binary()).cast(pa.binary()).cast(kind.type)
             changed = pc.if_else(batch.column(text).is_null(), batch.column(text), changed)
-            yield batch.set_column(text, kind, changed).drop_columns(["_lines"]).filter(pa.array(keep))
+            yield batch.set_column(text, kind, changed).drop_columns(["lines"]).rename_columns(columns).filter(pa.array(keep))
 
+    columns = docs.columns
     cleaned = joined.mapInArrow(run, T.StructType(docs.schema.fields))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

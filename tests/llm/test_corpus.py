@@ -74,6 +74,16 @@ def test_lines_go_if_any_earlier_one_is_similar(spark):
     assert {r.doc_id: r.lines for r in lines.later_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
 
 
+def test_lines_go_whatever_the_ids_and_columns(spark):
+    """Made-up rows: one without a doc_id, two that share one, and columns named like those of the operator."""
+    first, other = "one two three four five", "six seven eight nine ten"
+    rows = [(None, first, "x"), (1, first, "x"), (2, first + " five\n" + other, "x"), (3, "a b", "x"), (3, "c d e\n" + other + " ten", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string")
+    assert {r.doc_id: r.lines for r in lines.later_copies(docs).collect()} == {2: [0], 3: [1]}
+    kept = Counter(map(tuple, lines.drop_copies(docs.withColumn("_doc", F.lit(1))).collect()))
+    assert kept == Counter([(*r, 1) for r in (rows[0], rows[1], (2, other, "x"), rows[3], (3, "c d e", "x"))])
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.example.net/en/1"), (2, "http://B.example.net/fr?x"), (3, None), (4, "no scheme"),
                                    (5, "https://bad.site.org/1"), (6, "https://good.site.org")], "page_id long, url string")
