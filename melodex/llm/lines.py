@@ -238,7 +238,12 @@ def copied_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
         copies = _similar(docs, likely_copies(sets, store))
         left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
         found = reduce(DataFrame.union, [store(candidates(left, k), "candidates") for k in range(PARTS)]).distinct()
-        return copies.union(_similar(docs, found))
+        side = lambda k: sets.select(F.col("first").alias(k), F.col("size").alias(f"size_{k}"), F.col("sketch").alias(f"sketch_{k}"))
+        size_x, size_y = F.col("size_earlier"), F.col("size_later")
+        differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_earlier")[k].bitwiseXOR(F.col("sketch_later")[k])) for k in range(SKETCH)])
+        pairs = (found.join(side("earlier"), "earlier").join(side("later"), "later")
+                 .where(differ <= size_x + size_y - 2 * _needed(size_x, size_y)).select("earlier", "later"))
+        return copies.union(_similar(docs, pairs))
 
 
 def later_copies(docs: DataFrame) -> DataFrame:

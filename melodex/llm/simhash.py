@@ -138,12 +138,15 @@ def keep_first(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id are one document, of which the smallest text stays. Rows
     without a doc_id are told apart by their texts and come after all others of their group.
     """
-    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), by_text))
-    first = (near_duplicates(named.select(F.col("document").alias("doc_id"), "text"))
+    names = [f"c{k}" for k in range(len(docs.columns))]  # none clashes with the columns added here, whatever they are called
+    doc_id, text = (F.col(names[docs.columns.index(c)]) for c in ("doc_id", "text"))
+    by_text = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.toDF(*names).withColumn("document", F.coalesce(doc_id.cast("long"), by_text))
+    first = (near_duplicates(named.select(F.col("document").alias("doc_id"), text.alias("text")))
              .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("document")).distinct())
-    nth = F.row_number().over(Window.partitionBy("document").orderBy("text"))
-    return named.join(first, "document", "left_semi").withColumn("nth", nth).where("nth = 1").select(docs.columns)
+    nth = F.row_number().over(Window.partitionBy("document").orderBy(text))
+    return (named.join(first, "document", "left_semi").withColumn("nth", nth).where("nth = 1")
+            .select(names).toDF(*docs.columns))
 
 
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:

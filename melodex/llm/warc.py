@@ -43,16 +43,20 @@ MANIFEST = "path string, records bigint, raw_bytes bigint, stored_bytes bigint"
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id % (1 << 64))}>"
+def _record_id(page_id: int | None) -> str:
+    """The page_id in the lower half; a page without one gets a random number there and a mark above it."""
+    number = 1 << 64 | uuid.uuid4().int >> 64 if page_id is None else page_id % (1 << 64)
+    return f"<urn:uuid:{uuid.UUID(int=number)}>"
 
 
-def _page_id(record_id: str) -> int:
+def _page_id(record_id: str) -> int | None:
     n = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int
+    if n >> 64:
+        return None
     return n - (1 << 64) if n >> 63 else n
 
 
-def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """One archive record; that of a revisit has the HTTP headers without the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
@@ -67,15 +71,15 @@ def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str
 
 
 def archive(records: list[bytes]) -> bytes:
-    """The records as one archive; records too few or too short to build a dictionary from go without."""
+    """The records as one archive; where they are too few or too short to train a dictionary, it is their own text."""
     step = max(1, sum(min(len(r), SAMPLE_PART) for r in records) // SAMPLE_BYTES)
+    samples = [r[:SAMPLE_PART] for r in records[::step]]
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:SAMPLE_PART] for r in records[::step]])
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples)
     except zstandard.ZstdError:
-        trained, frame = None, b""
-    else:
-        packed = zstandard.compress(trained.as_bytes())
-        frame = struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
+        trained = zstandard.ZstdCompressionDict(b"".join(samples)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    packed = zstandard.compress(trained.as_bytes())
+    frame = struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
     press = zstandard.ZstdCompressor(level=LEVEL, dict_data=trained)
     return frame + b"".join(map(press.compress, records))
 
@@ -108,7 +112,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
                         F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("digest"))
     shared = (full.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    other = F.when(F.col("first") != F.col("page_id"), F.col("first"))
+    other = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
     return full.join(shared, "digest", "left").select("page_id", "url", "payload", "size", "digest", other.alias("refers_to"))
 
 
@@ -116,7 +120,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Writes every row of ``pages`` (page_id, url, html) to archives in ``folder``; returns their manifest.
 
     ``folder`` is a path or URI that all executors reach; ``date`` is the time of the
-    crawl. A null html is an empty payload, a null URL is left out of its record. Of
+    crawl. A null html is an empty payload, a null URL is left out of its record, and a
+    page without a page_id is read back without one. Of
     equal payloads of at least ``REVISIT_BYTES`` the largest page_id stores it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             data = archive(held)
             store.create_dir(at, recursive=True)
-            with store.open_output_stream(f"{at}/{name}") as out:
+            with store.open_output_stream(f"{at}/{name}", compression=None) as out:
                 out.write(data)
             return pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [len(held)],
                                                "raw_bytes": [size], "stored_bytes": [len(data)]})
@@ -157,7 +162,7 @@ def read_archives(manifest: DataFrame, payload: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             store, at = _open(path)
-            with store.open_input_stream(at) as source:
+            with store.open_input_stream(at, compression=None) as source:
                 data = source.read()
             rows, held = [], 0
             for head, http, body in records(data):

@@ -162,6 +162,16 @@ def test_archives_give_back_what_was_stored(spark, tmp_path):
         assert k == 0 or (rows[k].record_type == "response" and bytes(rows[k].payload) == body)
 
 
+def test_pages_without_an_id_and_small_archives(spark, tmp_path):
+    html = ["b" * 1500, "b" * 1500, "c" * 1500]
+    pages = spark.createDataFrame([(None, None, html[0]), (4, None, html[1]), (None, None, html[2])], "page_id long, url string, html string")
+    manifest = warc.write_archives(pages.coalesce(1), str(tmp_path))
+    rows = {(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(manifest).collect()}
+    assert rows == {(None, "revisit", 4, None), (4, "response", None, html[1].encode()), (None, "response", None, html[2].encode())}
+    for path in tmp_path.glob("*.zst"):
+        assert path.read_bytes()[:4] == (0x184D2A5D).to_bytes(4, "little")
+
+
 def test_simhash_components(docs):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     mark = {k: int(r.fingerprint, 16) for k, r in rows.items()}
@@ -177,8 +187,9 @@ def test_simhash_components(docs):
 def test_near_copies_go_whatever_their_ids(spark):
     rows = [(1, "one two three four"), (1, "one two three four"), (2, "one two three four"), (3, "five six seven"),
             (None, "one two three four"), (None, "eight nine ten"), (None, "eight nine ten"), (None, "quite another text")]
-    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert Counter(map(tuple, kept)) == Counter({rows[0], rows[3], rows[5], rows[7]})
+    docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, document string, nth int")
+    kept = simhash.keep_first(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter((*rows[k], "x", 7) for k in (0, 3, 5, 7))
 
 
 def test_bpe_equals_the_tokenizer_library(spark, docs):
