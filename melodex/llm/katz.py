@@ -29,7 +29,7 @@ ORDER = 3
 #: Counts above this are taken at face value.
 DISCOUNTED = 5
 #: Tokens in a block of documents, about.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 BLOCKS = ("block bigint, doc_ids array<bigint>, train array<boolean>, counts array<bigint>, places binary, words binary, "
