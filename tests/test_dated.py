@@ -91,3 +91,13 @@ def test_hit_forecast_without_a_finished_week(spark):
     got = {r.video_id: (round(r.predicted_gain, 6), r.predicted_rank) for r in hits.hit_forecast(counters, day + dt.timedelta(1)).collect()}
     assert got == {"b": (4.0, 1)}
     assert hits.hit_forecast(counters.limit(0)).count() == 0
+
+
+def test_no_run_is_broadcast(spark, data_dir):
+    """Rows of many runs pack into small files, but would fill the memory of a broadcast."""
+    stored = jobs.layers(spark, f"{data_dir}/sf0.001")
+    names = dict(zip(("album_hits", "catalog_tracks", "chart_entries", "genre_chart_entries", "video_details", "video_hits"),
+                     MODELS["silver_history_runs"].inputs))
+    runs = dated.silver_runs({k: stored.table(n) for k, n in names.items()}, stored.table("video_counters"),
+                             dated.run_days(stored.table("landed_responses")))
+    assert "Broadcast" not in runs._jdf.queryExecution().executedPlan().toString()
