@@ -34,3 +34,9 @@ def test_surges(spark, data_dir):
     got = jobs.viral_surges(spark, root)
     assert got.columns == ["video_id", "started", "ended", "usual_gain", "peak_gain", "views_gained"]
     assert want and bag(got.collect()) == bag(want)
+
+
+def test_days_are_sorted_with_date_and_views_alone(spark, data_dir):
+    """Gains and medians beside each counter would fill a task's memory several times over."""
+    plan = jobs.viral_surges(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 1
