@@ -18,6 +18,7 @@ from tests.helpers import bag
 def root(data_dir, tmp_path):
     """A copy of the small tables, one of which the test changes."""
     shutil.copytree(f"{data_dir}/sf0.001", tmp_path / "tables")
+    (tmp_path / "tables").chmod(0o755)  # the copied folder may be read-only like the first one
     return str(tmp_path / "tables")
 
 

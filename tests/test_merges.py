@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from melodex import schemas
-from melodex.operators import merge
+from melodex.operators import merge, payloads
 
 
 def _albums(spark, rows):
@@ -78,5 +78,5 @@ def test_video_search_ingest_laws(spark, data_dir):
     out = jobs.video_search_ingest(spark, root)
     assert stored.select("video_id", "genre").subtract(out).count() == 0
     assert out.count() == out.distinct().count()
-    again = merge.merge_video_hits(out, jobs.payloads.video_search_flatten(jobs.accepted(spark, root)))
+    again = merge.merge_video_hits(out, payloads.video_search_flatten(jobs.accepted(spark, root)))
     assert sorted(again.collect()) == sorted(out.collect())
