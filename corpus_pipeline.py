@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids and their number, for every document of the mix, and a digest of the bytes that the ids decode to."""
     ranks = bpe.read_ranks(bpe.rank_file())
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    encoded = written(bpe.encode(docs, ranks), "token-ids")  # so that no task holds the Python processes of both steps
+    return bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

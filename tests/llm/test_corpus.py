@@ -151,6 +151,11 @@ def test_sums_pass_32_bits(spark):
     assert packing.answered(answers, 1)[0].tolist() == [[2, 8_000_000_000], [8_000_000_000, 0]]
 
 
+def test_encoded_texts_are_stored_before_they_are_decoded(spark, docs):
+    plan = corpus_pipeline.encode_texts(spark, docs, "")._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "CoGroups" not in plan
+
+
 def test_archives_give_back_what_was_stored(spark, tmp_path):
     html = ["a" * 2000, "a" * 2000, "short", "short", None] + [f"<p>{k} {LONG[:3000]}</p>" for k in range(20)]
     pages = spark.createDataFrame([(k, f"http://x.org/{k}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
