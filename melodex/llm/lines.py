@@ -1,25 +1,27 @@
 """Line dedup: removes every line that an earlier line of the corpus resembles, by an exact set-similarity join.
 
-Lines are sets of words. Sets are ordered from rare to frequent words, so that two sets
-of sufficient Jaccard similarity share one of their first few words. Joining on those
-finds all candidates; the sizes, the positions of the shared word and parity sketches
-rule out nearly all that aren't similar, and the rest are compared word by word. Equal lines count once.
+Lines are sets of words, ordered from rare to frequent words. A word that only one of two
+sets has parts few of the neighbours in that order, so two sets of sufficient Jaccard
+similarity have two neighbouring words in common, and not far from the beginning. Joining on such neighbours
+finds all candidates; the sizes and parity sketches rule out nearly all that aren't similar,
+and the rest are compared word by word. Equal lines count once. Lines that merely share a
+word never meet, however frequent it is.
 
 A line goes as soon as one earlier line resembles it. So each is first compared with the
-few earlier lines that it most likely copies, and only those that this leaves open take part
+earliest line that has the same neighbours, and only those that this leaves open take part
 in the full join as later lines: thousands of copies of a line don't make millions of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
@@ -35,16 +37,29 @@ FREQUENT = 1e-6
 COUNTED = 1_000_000
 #: 64-bit parts of a parity sketch: each word flips one bit, so sets differ in at least as many words as their sketches in bits.
 SKETCH = 4
-#: Sets of fewer words are told apart by their sketch folded into one part, which takes less room in a shuffle.
-WIDE = 64
-#: Keys by which a line finds lines that it may copy, and minimum hashes in each key. More keys leave fewer copies to the full join.
-KEYS, HASHES = 3, 3
-#: The full join takes the words in so many parts, one after the other, so that its shuffle files needn't all be there at once.
+#: Neighbouring words are dealt into so many parts, searched one after the other, so that their shuffle files needn't all be there at once.
 PARTS = 2
+#: Rows of a batch whose texts are held as Python objects at a time.
+ROWS = 1000
 
 
-def _ceil(share: Fraction, size: np.ndarray | int) -> np.ndarray | int:
-    return -(-share.numerator * size // share.denominator)
+def _parted(size: np.ndarray) -> np.ndarray:
+    """How many neighbours of a set of this size a similar set can lack at most.
+
+    A word that the other set lacks parts two neighbours, one that it has besides parts one,
+    and similar sets differ in few words: ``lacking + SIMILARITY * besides <= (1 - SIMILARITY) * size``.
+    """
+    up, down = SIMILARITY.numerator, SIMILARITY.denominator
+    lacking, rest = np.divmod((down - up) * size, down)
+    return 2 * lacking + rest // up
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """``doc_id`` and lower-cased texts, ``ROWS`` at a time."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROWS):
+            part = batch.slice(k, ROWS)
+            yield part.column(0), [t.lower() for t in binary(part.column(1)).to_pylist()]
 
 
 def _line_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -66,19 +81,11 @@ def _identities(line: np.ndarray, word: np.ndarray) -> list[pa.Array]:
     return [pa.array(np.add.reduceat(mix((word ^ np.uint64(salt)) + place), start).view(np.int64)) for salt in (0, 0xA5A5A5A5)]
 
 
-def _likeness(word: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """``KEYS`` keys for each set; two sets have a given key in common with the chance of their Jaccard similarity to the power of ``HASHES``."""
-    keys = np.zeros((len(start), KEYS), np.uint64)
-    for k in range(KEYS * HASHES):
-        least = np.minimum.reduceat(word * np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)), start)
-        keys[:, k % KEYS] = mix(keys[:, k % KEYS] + least + np.uint64(k))
-    return keys
-
-
 def scan(docs: DataFrame) -> DataFrame:
     """One reading of the texts for two kinds of rows: ``doc_id, line, a, b`` for lines with words; ``word, n`` for word counts.
 
-    ``a`` and ``b`` together identify a line's words. A word's counts come in several rows.
+    ``a`` and ``b`` together identify a line's words. A word's counts come in several rows;
+    where a task meets it once only among ``COUNTED`` words, it is too rare to matter and left out.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
 
@@ -91,12 +98,12 @@ def scan(docs: DataFrame) -> DataFrame:
 
         def counts() -> pa.RecordBatch:
             words, n = np.unique(np.concatenate(held), return_counts=True)
-            return rows(word=pa.array(words.view(np.int64)), n=pa.array(n.astype(np.int64)))
+            return rows(word=pa.array(words[n > 1].view(np.int64)), n=pa.array(n[n > 1].astype(np.int64)))
 
-        for batch in batches:
-            for text, number, line, word in _line_words([t.lower() for t in binary(batch.column(1)).to_pylist()]):
+        for doc_id, texts in _texts(batches):
+            for text, number, line, word in _line_words(texts):
                 a, b = _identities(line, word)
-                yield rows(doc_id=batch.column(0).take(pa.array(text)), line=pa.array(number.astype(np.int32)), a=a, b=b)
+                yield rows(doc_id=doc_id.take(pa.array(text)), line=pa.array(number.astype(np.int32)), a=a, b=b)
                 held.append(word)
                 size += len(word)
                 if size >= COUNTED:
@@ -121,14 +128,13 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each line with words as a set: its identity as in ``scan``, size, parity sketch, likeness keys and first words by ``order`` (``frequent_words``)."""
-    schema = "doc_id bigint, line int, a bigint, b bigint, size int, sketch array<bigint>, keys array<bigint>, prefix array<bigint>"
-    lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel().view(np.int64)))
+    """Each line with words as a set: its identity as in ``scan``, size, parity sketch and first neighbours by ``order`` (``frequent_words``)."""
+    schema = "doc_id bigint, line int, a bigint, b bigint, size int, sketch array<bigint>, neighbours array<bigint>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, number, line, word in _line_words([t.lower() for t in binary(batch.column(1)).to_pylist()]):
-                columns = [batch.column(0).take(pa.array(text)), pa.array(number.astype(np.int32)), *_identities(line, word)]
+        for doc_id, texts in _texts(batches):
+            for text, number, line, word in _line_words(texts):
+                columns = [doc_id.take(pa.array(text)), pa.array(number.astype(np.int32)), *_identities(line, word)]
                 at = np.minimum(np.searchsorted(order[0], word), len(order[0]) - 1)
                 rank = np.where(order[0][at] == word, order[1][at], 0) if len(order[0]) else np.zeros(len(word), np.int64)
                 sort = np.lexsort((word, line * (1 << 21) + rank))
@@ -137,67 +143,56 @@ def line_sets(docs: DataFrame, order: tuple[np.ndarray, np.ndarray]) -> DataFram
                 line, word = line[once], word[once]
                 start = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
                 size = np.diff(np.append(start, len(word)))
-                first = np.arange(len(word)) - start[line] < (size - _ceil(SIMILARITY, size) + 1)[line]
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(first.astype(np.int32), start))])
                 bit, part = np.uint64(1) << (word >> np.uint64(58)), (word >> np.uint64(50)) % np.uint64(SKETCH)
                 sketch = np.stack([np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), start) for k in range(SKETCH)], axis=1)
-                columns += [pa.array(size.astype(np.int32)), lists(sketch), lists(_likeness(word, start)),
-                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(word[first].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "a", "b", "size", "sketch", "keys", "prefix"])
+                n = np.minimum(_parted(size) + 1, size - 1)
+                first = np.flatnonzero(np.arange(len(word)) - start[line] < n[line])
+                neighbours = mix(word[first]) + word[first + 1]
+                columns += [pa.array(size.astype(np.int32)),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * SKETCH, pa.int32()), pa.array(sketch.ravel().view(np.int64))),
+                            pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), pa.array(neighbours.view(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "a", "b", "size", "sketch", "neighbours"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _needed(a: Column, b: Column) -> Column:
-    """Words that sets of these sizes must share to be similar enough."""
+def _may_be_similar(x: str, y: str) -> Column:
+    """Whether sizes and sketches of two sets, in columns with these prefixes, allow for enough common words."""
+    size_x, size_y = F.col(f"{x}size"), F.col(f"{y}size")
     share = SIMILARITY / (1 + SIMILARITY)
-    return F.ceil((a + b) * share.numerator / F.lit(share.denominator) - 1e-9)
-
+    needed = F.ceil((size_x + size_y) * share.numerator / F.lit(share.denominator) - 1e-9)
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{x}sketch")[k].bitwiseXOR(F.col(f"{y}sketch")[k])) for k in range(SKETCH)])
+    return ((F.least(size_x, size_y) * SIMILARITY.denominator >= F.greatest(size_x, size_y) * SIMILARITY.numerator)
+            & (differ <= size_x + size_y - 2 * needed))
 
-def _folded() -> Column:
-    """A sketch in a single part: it rules out less, and takes less room in a shuffle."""
-    return reduce(Column.bitwiseXOR, [F.col("sketch")[k] for k in range(SKETCH)]).alias("sketch")
 
+def neighbour_groups(sets: DataFrame, part: int) -> DataFrame:
+    """``neighbours, first, earliest, n``: lines with neighbours that an earlier line has too, the earliest of these lines and their number.
 
-def likely_copies(sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``earlier, later``: for each of ``sets`` the earliest line under each of its likeness keys, unless size or sketch rule it out.
-
-    ``store`` keeps a table for as long as the result is read.
+    Only neighbours of one of the ``PARTS``.
     """
-    keyed = sets.select("first", "size", _folded(), F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("first.doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    alike = store(keyed.join(leaders, "key"), "alike-lines")
-    earliest = alike.where("first.doc_id = leader").groupBy("key").agg(F.min(F.struct("first", "size", "sketch")).alias("x"))
-    size_x, size_y = F.col("x.size"), F.col("size")
-    return (alike.join(earliest, "key").where(F.col("x.first") < F.col("first"))
-            .where(F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("sketch"))) <= size_x + size_y - 2 * _needed(size_x, size_y))
-            .select(F.col("x.first").alias("earlier"), F.col("first").alias("later")).distinct())
+    alike = Window.partitionBy("neighbours")
+    return (sets.select(F.explode("neighbours").alias("neighbours"), "first").where(F.pmod("neighbours", F.lit(PARTS)) == part)
+            .select("neighbours", "first", F.min("first").over(alike).alias("earliest"), F.count("*").over(alike).alias("n"))
+            .where("earliest < first"))
 
 
-def candidates(sets: DataFrame, part: int) -> DataFrame:
-    """``earlier, later``: pairs of ``sets`` that may be similar, the later one being ``open``, by the shared words of one of the ``PARTS``.
+def likely_copies(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``earlier, later``: each line of the ``groups`` with the earliest ones, unless size or sketch rule it out."""
+    pairs = groups.select(F.col("earliest").alias("earlier"), F.col("first").alias("later")).distinct()
+    side = lambda k: sets.select(F.col("first").alias(k), F.col("size").alias(f"{k}_size"), F.col("sketch").alias(f"{k}_sketch"))
+    return (pairs.join(side("earlier"), "earlier").join(side("later"), "later")
+            .where(_may_be_similar("earlier_", "later_")).select("earlier", "later").distinct())
 
-    Both sides of the join are the same rows, so they are shuffled once. Sets that aren't
-    open have a size below zero, with which they pass as the earlier side only.
-    """
-    wide = [F.when(F.col("size") >= WIDE, F.col("sketch")[k]).otherwise(0).alias(f"sketch_{k}") for k in range(1, SKETCH)]
-    words = (sets.select("first.doc_id", "first.line", F.when(F.col("open"), F.col("size")).otherwise(-F.col("size")).alias("size"),
-                         _folded(), *wide, F.posexplode("prefix").alias("at", "word"))
-             .where(F.pmod("word", F.lit(PARTS)) == part))
-    x, y = words.alias("x"), words.alias("y")
-    size_x, size_y, at_x, at_y = F.abs("x.size"), F.col("y.size"), F.col("x.at"), F.col("y.at")
-    shared = _needed(size_x, size_y)
-    differ = lambda column: F.bit_count(F.col(f"x.{column}").bitwiseXOR(F.col(f"y.{column}")))
-    parts = reduce(Column.__add__, [differ(f"sketch_{k}") for k in range(1, SKETCH)])
-    # the first part is the folded sketch without the others
-    first = F.bit_count(reduce(Column.bitwiseXOR, [F.col(f"{side}.{c}") for side in "xy" for c in ("sketch", *(f"sketch_{k}" for k in range(1, SKETCH)))]))
-    return (x.join(y, F.col("x.word") == F.col("y.word"))
-            .where(F.least(size_x, size_y) * SIMILARITY.denominator >= F.greatest(size_x, size_y) * SIMILARITY.numerator)
-            .where((F.col("x.doc_id") < F.col("y.doc_id")) | ((F.col("x.doc_id") == F.col("y.doc_id")) & (F.col("x.line") < F.col("y.line"))))
-            .where(differ("sketch") <= size_x + size_y - 2 * shared)
-            .where(F.least(at_x, at_y) + F.least(size_x - at_x, size_y - at_y) >= shared)
-            .where((F.least(size_x, size_y) < WIDE) | (first + parts <= size_x + size_y - 2 * shared))
-            .select(F.struct("x.doc_id", "x.line").alias("earlier"), F.struct("y.doc_id", "y.line").alias("later")).distinct())
+
+def candidates(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``earlier, later``: all other pairs within the ``groups`` that may be similar, the later one being ``open`` in ``sets``."""
+    lines = (groups.where("n > 2").select("neighbours", "first")
+             .join(sets.select("first", "size", "sketch", "open"), "first"))
+    x, y = lines.alias("x"), lines.alias("y")
+    return (x.join(y, F.col("x.neighbours") == F.col("y.neighbours"))
+            .where(F.col("y.open") & (F.col("x.first") < F.col("y.first")) & _may_be_similar("x.", "y."))
+            .select(F.col("x.first").alias("earlier"), F.col("y.first").alias("later")).distinct())
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -235,15 +230,10 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def copied_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``first``: the first lines of those ``sets`` that an earlier line resembles."""
     with scratch(docs.sparkSession) as store:
-        copies = _similar(docs, likely_copies(sets, store))
+        groups = reduce(DataFrame.union, [store(neighbour_groups(sets, k), "neighbours") for k in range(PARTS)])
+        copies = _similar(docs, likely_copies(sets, groups))
         left = sets.join(copies.withColumn("copied", F.lit(True)), "first", "left").withColumn("open", F.col("copied").isNull())
-        found = reduce(DataFrame.union, [store(candidates(left, k), "candidates") for k in range(PARTS)]).distinct()
-        side = lambda k: sets.select(F.col("first").alias(k), F.col("size").alias(f"size_{k}"), F.col("sketch").alias(f"sketch_{k}"))
-        size_x, size_y = F.col("size_earlier"), F.col("size_later")
-        differ = reduce(Column.__add__, [F.bit_count(F.col("sketch_earlier")[k].bitwiseXOR(F.col("sketch_later")[k])) for k in range(SKETCH)])
-        pairs = (found.join(side("earlier"), "earlier").join(side("later"), "later")
-                 .where(differ <= size_x + size_y - 2 * _needed(size_x, size_y)).select("earlier", "later"))
-        return copies.union(_similar(docs, pairs))
+        return copies.union(_similar(docs, candidates(left, groups)))
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -259,9 +249,9 @@ def later_copies(docs: DataFrame) -> DataFrame:
     read = written(scan(docs), "lines")
     order = frequent_words(read.where("word is not null").select("word", "n"))
     sets = written(line_sets(docs, order).groupBy("a", "b")
-                   .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "keys", "prefix")).alias("least"))
+                   .agg(F.min(F.struct("doc_id", "line", "size", "sketch", "neighbours")).alias("least"))
                    .select("a", "b", F.struct("least.doc_id", "least.line").alias("first"),
-                           "least.size", "least.sketch", "least.keys", "least.prefix"), "sets")
+                           "least.size", "least.sketch", "least.neighbours"), "sets")
     copied = copied_sets(docs, sets).withColumn("copied", F.lit(True))
     known = sets.select("a", "b", "first").join(copied, "first", "left")
     return (read.where("a is not null").select("doc_id", "line", "a", "b").join(known, ["a", "b"])

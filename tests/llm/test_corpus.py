@@ -74,6 +74,19 @@ def test_lines_go_if_any_earlier_one_is_similar(spark):
     assert {r.doc_id: r.lines for r in lines.later_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
 
 
+def test_lines_that_only_share_a_word_are_not_compared(spark):
+    """Made-up lines with one common word, the rarest of each, and a similar pair among them."""
+    rows = [(k, "common " + " ".join(f"w{(k * 7 + j * j) % 997} " * 2 for j in range(9))) for k in range(200)]
+    rows.append((200, rows[3][1] + " more"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = np.array([], np.uint64), np.array([], np.int64)
+    sets = lines.line_sets(docs, order).select(F.struct("doc_id", "line").alias("first"), "neighbours")
+    groups = [lines.neighbour_groups(sets, k) for k in range(lines.PARTS)]
+    met = {(r.earliest.doc_id, r.first.doc_id) for g in groups for r in g.collect()}
+    assert (3, 200) in met and len(met) < 100
+    assert {r.doc_id: r.lines for r in lines.later_copies(docs).collect()} == {200: [0]}
+
+
 def test_lines_go_whatever_the_ids_and_columns(spark):
     """Made-up rows: one without a doc_id, two that share one, and columns named like those of the operator."""
     first, other = "one two three four five", "six seven eight nine ten"
